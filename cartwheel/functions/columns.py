@@ -48,15 +48,29 @@ def round_half_up(c, scale: int, precision: int = 18) -> Column:
 
 
 def divide(num, den, scale: int, precision: int = 18) -> Column:
-    """num / den rounded half away from zero to ``scale`` places; null when den is 0 or null.
-
-    Operands are cast so the quotient carries ten places before the final
-    rounding, avoiding a double rounding of Spark's default six-place quotient.
+    """num / den rounded half away from zero to ``scale`` places (≤ 6); null when den is 0 or null.
+
+    Exact for operands below 10^18 with up to ten decimal places. Spark's own
+    decimal quotient is already rounded to a limited number of places, so a
+    second rounding could move a value sitting just below a half. Here the
+    remainder r = |num| × 10^scale mod |den| is exact, the quotient
+    (|num| × 10^scale − r) / |den| is an exact integer, and it is raised by
+    one when 2r ≥ |den|.
     """
-    n = _col(num).cast(DecimalType(30, 8))
-    d = _col(den).cast(DecimalType(24, 6))
-    q = F.when(d != 0, n / d)
-    return F.round(q, scale).cast(DecimalType(precision, scale))
+    n, d = _col(num), _col(den)
+    an = F.abs(n).cast(DecimalType(28, 10))
+    ad = F.abs(d).cast(DecimalType(28, 10))
+    shifted = an * F.lit(10 ** scale).cast(DecimalType(scale + 1, 0))
+    rem = shifted % ad
+    whole = F.round((shifted - rem) / ad, 0).cast(DecimalType(28, 0))
+    magnitude = whole + F.when(rem * 2 >= ad, F.lit(1)).otherwise(F.lit(0))
+    signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude).cast(DecimalType(28, 0))
+    unit = F.lit(_unit(scale)).cast(DecimalType(scale + 1, scale))
+    return F.when(d != 0, (signed * unit).cast(DecimalType(precision, scale)))
+
+
+def _unit(scale: int) -> str:
+    return "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
 
 
 def date_key(ts) -> Column:
