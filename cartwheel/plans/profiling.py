@@ -235,7 +235,8 @@ def basket_size_profile(raw: Extracts) -> DataFrame:
 
 def margin_profile(raw: Extracts) -> DataFrame:
     p = raw["product"].filter(F.col("listprice") > 0)
-    margin = (F.col("listprice") - F.col("standardcost")).cast("decimal(30,8)") / F.col("listprice").cast("decimal(24,6)")
+    # (20,4) / (19,4) keeps 18 decimal places, so the later 6-place rounding is exact in practice.
+    margin = (F.col("listprice") - F.col("standardcost")).cast("decimal(20,4)") / F.col("listprice")
     m = p.select(margin.alias("m"))
     return m.agg(
         F.count(F.lit(1)).alias("product_count"),
