@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators.publish import new_run_id
-from cartwheel.plans import btyd, cohorts, customers, discovery, gold, loads, orders, profiling, sales
+from cartwheel.operators.publish import new_run_id, write_table
+from cartwheel.plans import basket, btyd, calendar, cohorts, customers, discovery, gold, history, loads, orders, profiling, sales
+from cartwheel.plans.calendar import dim_date_for
 from cartwheel.plans.silver import Silver
 from cartwheel.session import work_dir
 from cartwheel.sources.extracts import Extracts
@@ -469,3 +470,41 @@ def data_dictionary(spark, source_dir):
 
 def approx_column_cardinality(spark, source_dir):
     return discovery.approx_column_cardinality(_raw(spark, source_dir))
+
+
+# Models, baskets and history --------------------------------------------------------------------
+
+def gamma_gamma_spend(spark, source_dir):
+    return btyd.gamma_gamma_spend(silver_of(spark, source_dir))
+
+
+def customer_lifetime_value_forecast(spark, source_dir, gold_root: str | None = None):
+    """Forecast per customer, written to a new folder of the gold layer and returned as read back."""
+    forecast = btyd.customer_lifetime_value_forecast(silver_of(spark, source_dir))
+    path = f"{gold_root or output_root(spark, 'gold')}/fact_customer_value_forecast"
+    write_table(forecast, path)
+    return spark.read.parquet(path)
+
+
+def churn_risk_scores(spark, source_dir):
+    return btyd.churn_risk_scores(silver_of(spark, source_dir))
+
+
+def frequent_product_sets(spark, source_dir):
+    return basket.frequent_product_sets(silver_of(spark, source_dir))
+
+
+def product_affinity_pairs(spark, source_dir):
+    return basket.product_affinity_pairs(silver_of(spark, source_dir))
+
+
+def order_status_history(spark, source_dir):
+    return history.order_status_history(_raw(spark, source_dir)["salesorderheader"])
+
+
+def dim_date(spark, source_dir):
+    return dim_date_for(silver_of(spark, source_dir).order_header)
+
+
+def dim_date_summary(spark, source_dir):
+    return calendar.dim_date_summary(dim_date_for(silver_of(spark, source_dir).order_header))

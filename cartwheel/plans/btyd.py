@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide
+from cartwheel.operators.ranking import equal_count_tiles
+from cartwheel.plans.orders import customer_risk
 from cartwheel.plans.sales import order_lines
 from cartwheel.plans.silver import Silver
 from cartwheel.session import work_dir
@@ -256,8 +259,6 @@ def _conditional_expected(pdf, t: float):
 
 def expected_purchases_frame(cal: DataFrame, params: DataFrame, t: float) -> DataFrame:
     """Add ``expected``: conditional expected purchases in the next ``t`` days per customer."""
-    import pandas as pd
-
     joined = cal.select(
         "customer_id", F.col("frequency").alias("x"), F.col("recency").alias("tx"), F.col("T")
     ).crossJoin(F.broadcast(params.select("r", "alpha", "a", "b")))
@@ -294,3 +295,133 @@ def probability_alive(silver: Silver) -> DataFrame:
     return cal.crossJoin(F.broadcast(params)).select(
         "customer_id", p_alive_expr(F.col("frequency"), F.col("recency"), F.col("T")).alias("p_alive")
     )
+
+
+# Gamma-Gamma spend model ------------------------------------------------------------------------
+
+def repeat_spend(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per calibration customer: repeat orders (after the first purchase day) and their mean value."""
+    c = cutoff_dates(silver, holdout_days)
+    lines = order_lines(silver, ["customer_id", "orderdate"]).crossJoin(F.broadcast(c)).filter(
+        F.to_date("orderdate") < F.col("cutoff")
+    )
+    per_order = lines.groupBy("customer_id", "salesorder_id").agg(
+        F.to_date(F.first("orderdate")).alias("d"), F.sum("L").alias("rev")
+    )
+    first = per_order.groupBy("customer_id").agg(F.min("d").alias("first"))
+    repeats = (
+        per_order.join(first, "customer_id")
+        .filter(F.col("d") > F.col("first"))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("repeat_orders"), F.avg(F.col("rev").cast("double")).alias("mean_repeat_value"))
+    )
+    return btyd_calibration(silver, holdout_days).select("customer_id").join(repeats, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("repeat_orders", F.lit(0)).cast("int").alias("repeat_orders"),
+        "mean_repeat_value",
+    )
+
+
+def gamma_gamma_log_likelihood(x: Column, m: Column, p, q, gamma) -> Column:
+    """Per-customer Gamma-Gamma log-likelihood of mean spend ``m`` over ``x`` repeat orders."""
+    p, q, gamma = (v if isinstance(v, Column) else F.lit(float(v)) for v in (p, q, gamma))
+    xd = x.cast("double")
+    px = p * xd
+    return (
+        log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(gamma)
+        + (px - 1) * F.log(m) + px * F.log(xd) - (px + q) * F.log(gamma + xd * m)
+    )
+
+
+def fit_gamma_gamma(spend: DataFrame) -> dict[str, float]:
+    """Maximum-likelihood p, q, γ over customers with repeat orders and positive mean value."""
+    work_dir(spend.sparkSession)
+    rows = (
+        spend.filter((F.col("repeat_orders") > 0) & (F.col("mean_repeat_value") > 0))
+        .select(F.col("repeat_orders").alias("x"), F.col("mean_repeat_value").alias("m"), F.lit(1).alias("w"))
+        .checkpoint(eager=True)
+    )
+
+    def ll(p, q, gamma):
+        return gamma_gamma_log_likelihood(F.col("x"), F.col("m"), p, q, gamma)
+
+    (p, q, gamma), best = maximize_log_likelihood(rows, ll, [2.0, 3.0, 100.0])
+    return {"p": float(p), "q": float(q), "gamma": float(gamma), "log_likelihood": best}
+
+
+def expected_order_value(x: Column, m: Column) -> Column:
+    """Conditional expected order value given parameter columns p, q, gamma.
+
+    Customers without repeat orders get the population mean pγ / (q − 1).
+    """
+    p, q, gamma = F.col("p"), F.col("q"), F.col("gamma")
+    xd = x.cast("double")
+    population = F.when(q > 1, p * gamma / (q - 1))
+    return F.when(xd > 0, p * (gamma + xd * m) / (p * xd + q - 1)).otherwise(population)
+
+
+def gamma_gamma_spend(silver: Silver) -> DataFrame:
+    """Fitted spend parameters and each customer's expected order value."""
+    spend = repeat_spend(silver)
+    params = silver.spark.createDataFrame([fit_gamma_gamma(spend)]).select("p", "q", "gamma")
+    return spend.crossJoin(F.broadcast(params)).select(
+        "customer_id", "repeat_orders", "mean_repeat_value",
+        expected_order_value(F.col("repeat_orders"), F.col("mean_repeat_value")).alias("expected_order_value"),
+        "p", "q", "gamma",
+    )
+
+
+def customer_lifetime_value_forecast(silver: Silver, horizon_days: int = 365) -> DataFrame:
+    """Expected purchases, order value and value over the next ``horizon_days`` per customer.
+
+    Both models are fitted on the calibration period. The forecast starts at
+    the observation date, from each customer's whole purchase history
+    (including the observation day); customer equity is the sum over all
+    customers, repeated on every row next to each customer's share of it.
+    """
+    bg = bgnbd_fit(silver)
+    gg = silver.spark.createDataFrame([fit_gamma_gamma(repeat_spend(silver))]).select("p", "q", "gamma")
+    history = btyd_calibration(silver, holdout_days=-1)
+    spend = repeat_spend(silver, holdout_days=-1)
+    purchases = expected_purchases_frame(history, bg, float(horizon_days))
+    alive = history.crossJoin(F.broadcast(bg)).select(
+        "customer_id", p_alive_expr(F.col("frequency"), F.col("recency"), F.col("T")).alias("p_alive")
+    )
+    value = spend.crossJoin(F.broadcast(gg)).select(
+        "customer_id", expected_order_value(F.col("repeat_orders"), F.col("mean_repeat_value")).alias("expected_order_value")
+    )
+    f = (
+        purchases.join(alive, "customer_id").join(value, "customer_id")
+        .withColumn("predicted_value", F.col("expected") * F.col("expected_order_value"))
+    )
+    equity = f.agg(F.sum("predicted_value").alias("customer_equity"))
+    return f.crossJoin(F.broadcast(equity)).select(
+        "customer_id",
+        F.col("expected").alias("expected_purchases"),
+        "expected_order_value",
+        "predicted_value",
+        "p_alive",
+        "customer_equity",
+        (F.col("predicted_value") / F.col("customer_equity")).alias("share_of_equity"),
+    )
+
+
+def churn_risk_scores(silver: Silver) -> DataFrame:
+    """Churn risk from recency, frequency and discount dependence, each as an equal-count quintile.
+
+    Long absence, few orders and a high share of discounted price each push
+    the score up; the score is the mean of the three quintile positions,
+    scaled to 0–1, banded Low, Medium or High.
+    """
+    base = customer_risk(silver).withColumn("dp", F.coalesce("discount_proxy", F.lit(0)).cast("decimal(10,6)"))
+    cid = F.col("customer_id").asc()
+    s = equal_count_tiles(base, [F.col("recency").asc(), cid], 5, "recency_tile")
+    s = equal_count_tiles(s, [F.col("order_count").asc(), cid], 5, "frequency_tile")
+    s = equal_count_tiles(s, [F.col("dp").asc(), cid], 5, "discount_tile")
+    score = ((F.col("recency_tile") - 1) + (5 - F.col("frequency_tile")) + (F.col("discount_tile") - 1)) / F.lit(12.0)
+    return s.select(
+        "customer_id", "recency", "order_count", "discount_proxy",
+        "recency_tile", "frequency_tile", "discount_tile",
+        F.round(score, 4).alias("churn_score"),
+        F.when(score >= 2 / 3, "High").when(score >= 1 / 3, "Medium").otherwise("Low").alias("risk_band"),
+    )
