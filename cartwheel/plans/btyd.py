@@ -88,37 +88,30 @@ _LANCZOS_COEF = (
 )
 
 
-def log_gamma(z: Column) -> Column:
-    """ln Γ(z) for z > 0 as a Spark expression: ln Γ(z) = ln Γ(z + 1) − ln z, with Lanczos at z + 1 ≥ 1."""
-    y = z  # Lanczos for Γ(y + 1) uses y = (z + 1) − 1
-    acc = F.lit(_LANCZOS_COEF[0])
+def log_gamma(z: np.ndarray) -> np.ndarray:
+    """ln Γ(z) for z > 0, vectorised: ln Γ(z) = ln Γ(z + 1) − ln z, with Lanczos at z + 1 ≥ 1."""
+    z = np.asarray(z, dtype=float)
+    acc = np.full_like(z, _LANCZOS_COEF[0])
     for i, c in enumerate(_LANCZOS_COEF[1:], start=1):
-        acc = acc + F.lit(c) / (y + F.lit(float(i)))
-    t = y + F.lit(_LANCZOS_G + 0.5)
-    lg_z_plus_1 = F.lit(0.5 * math.log(2 * math.pi)) + (y + 0.5) * F.log(t) - t + F.log(acc)
-    return lg_z_plus_1 - F.log(z)
+        acc = acc + c / (z + i)
+    t = z + _LANCZOS_G + 0.5
+    return 0.5 * math.log(2 * math.pi) + (z + 0.5) * np.log(t) - t + np.log(acc) - np.log(z)
 
 
-def log_beta(a: Column, b: Column) -> Column:
+def log_beta(a, b):
     return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
 
 
-def _log_add_exp(a: Column, b: Column) -> Column:
-    m = F.greatest(a, b)
-    return m + F.log(F.exp(a - m) + F.exp(b - m))
-
-
-def bgnbd_log_likelihood(x: Column, tx: Column, T: Column, r, alpha, a, b) -> Column:
-    """Per-customer BG/NBD log-likelihood (Fader, Hardie and Lee, 2005) as a column expression."""
-    r, alpha, a, b = (v if isinstance(v, Column) else F.lit(float(v)) for v in (r, alpha, a, b))
-    xd = x.cast("double")
-    base = log_gamma(r + xd) - log_gamma(r) + r * F.log(alpha)
-    a1 = log_beta(a, b + xd) - log_beta(a, b) - (r + xd) * F.log(alpha + T)
-    a2 = (
-        log_beta(a + 1, F.greatest(b + xd - 1, F.lit(1e-300))) - log_beta(a, b)
-        - (r + xd) * F.log(alpha + tx)
-    )
-    return base + F.when(xd > 0, _log_add_exp(a1, a2)).otherwise(a1)
+def bgnbd_log_likelihood(x, tx, T, r, alpha, a, b) -> np.ndarray:
+    """Per-customer BG/NBD log-likelihood (Fader, Hardie and Lee, 2005), vectorised over customers."""
+    x = np.asarray(x, dtype=float)
+    tx = np.asarray(tx, dtype=float)
+    T = np.asarray(T, dtype=float)
+    base = log_gamma(r + x) - log_gamma(r) + r * np.log(alpha)
+    a1 = log_beta(a, b + x) - log_beta(a, b) - (r + x) * np.log(alpha + T)
+    a2 = log_beta(a + 1, np.maximum(b + x - 1, 1e-300)) - log_beta(a, b) - (r + x) * np.log(alpha + tx)
+    both = np.logaddexp(a1, a2)
+    return base + np.where(x > 0, both, a1)
 
 
 def calibration_patterns(calibration: DataFrame) -> DataFrame:
@@ -128,24 +121,27 @@ def calibration_patterns(calibration: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("w"))
 
 
-def _evaluate(table: DataFrame, loglik, points: list[np.ndarray]) -> np.ndarray:
-    """Σ w × LL at each log-parameter point, all in one aggregate job.
+def _evaluate(table: DataFrame, loglik, columns: list[str], points: list[np.ndarray]) -> np.ndarray:
+    """Σ w × LL at each log-parameter point, all in one distributed job.
 
-    The points travel as a small broadcast table (one row per point, a
-    bounded size) rather than as literals, so the generated code is the
-    same for every step and is compiled once.
+    Each task evaluates every point over its rows with NumPy and returns one
+    partial sum per point; only those sums (a bounded number) are combined.
     """
-    n = len(points[0])
-    spark = table.sparkSession
-    rows = [(i, *[float(v) for v in np.exp(p)]) for i, p in enumerate(points)]
-    schema = "pid int, " + ", ".join(f"q{j} double" for j in range(n))
-    pts = spark.createDataFrame(rows, schema)
-    ll = loglik(*[F.col(f"q{j}") for j in range(n)])
+    params = [tuple(float(v) for v in np.exp(p)) for p in points]
+
+    def partial(batches):
+        acc = np.zeros(len(params))
+        for pdf in batches:
+            cols = [pdf[c].to_numpy(dtype=float) for c in columns]
+            w = pdf["w"].to_numpy(dtype=float)
+            with np.errstate(all="ignore"):
+                for i, prm in enumerate(params):
+                    acc[i] += float(np.sum(w * loglik(*cols, *prm)))
+        yield pd.DataFrame({"pid": np.arange(len(params), dtype=np.int32), "ll": acc})
+
     sums = (
-        table.crossJoin(F.broadcast(pts))
-        .groupBy("pid")
-        .agg(F.sum(F.col("w") * ll).alias("ll"))
-        .collect()
+        table.select(*columns, "w").mapInPandas(partial, "pid int, ll double")
+        .groupBy("pid").agg(F.sum("ll").alias("ll")).collect()
     )
     out = np.full(len(points), -np.inf)
     for row in sums:
@@ -154,19 +150,20 @@ def _evaluate(table: DataFrame, loglik, points: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def maximize_log_likelihood(table: DataFrame, loglik, start: list[float], max_iter: int = 80,
+def maximize_log_likelihood(table: DataFrame, loglik, columns: list[str], start: list[float], max_iter: int = 200,
                             tol: float = 1e-11) -> tuple[np.ndarray, float]:
     """Maximise Σ w × loglik(params) over positive parameters by damped Newton steps.
 
     Works in log-parameter space. Each step evaluates a finite-difference
-    stencil (gradient and Hessian) in one aggregate, then a ladder of step
-    lengths in another; the data never leaves the executors.
+    stencil (gradient and Hessian) in one job, then a ladder of step lengths
+    along the Newton and the gradient direction in another; the data never
+    leaves the executors.
     """
     n = len(start)
     theta = np.log(np.array(start, dtype=float))
     eye = np.eye(n)
     h = 1e-4
-    best = _evaluate(table, loglik, [theta])[0]
+    best = _evaluate(table, loglik, columns, [theta])[0]
     pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
     for _ in range(max_iter):
         pts = [theta]
@@ -174,7 +171,7 @@ def maximize_log_likelihood(table: DataFrame, loglik, start: list[float], max_it
             pts += [theta + h * eye[i], theta - h * eye[i]]
         for i, j in pairs:
             pts += [theta + h * (eye[i] + eye[j]), theta - h * (eye[i] + eye[j])]
-        vals = _evaluate(table, loglik, pts)
+        vals = _evaluate(table, loglik, columns, pts)
         f0 = vals[0]
         grad = np.array([(vals[1 + 2 * i] - vals[2 + 2 * i]) / (2 * h) for i in range(n)])
         hess = np.zeros((n, n))
@@ -187,28 +184,32 @@ def maximize_log_likelihood(table: DataFrame, loglik, start: list[float], max_it
         if not np.all(np.isfinite(grad)) or not np.all(np.isfinite(hess)):
             grad = np.nan_to_num(grad)
             hess = -np.eye(n)
+        directions = [grad / (np.linalg.norm(grad) + 1e-300)]
         neg_h = -hess
         lam = 0.0
-        step = grad / (np.linalg.norm(grad) + 1e-12)
         for _ in range(40):
             try:
-                cand_step = np.linalg.solve(neg_h + lam * eye, grad)
-                if np.all(np.isfinite(cand_step)) and cand_step @ grad > 0:
-                    step = cand_step
+                newton = np.linalg.solve(neg_h + lam * eye, grad)
+                if np.all(np.isfinite(newton)) and newton @ grad > 0:
+                    directions.insert(0, newton)
                     break
             except np.linalg.LinAlgError:
                 pass
             lam = max(4 * lam, 1e-4 * (1 + np.abs(np.diag(neg_h)).max()))
-        step = np.clip(step, -2, 2)
-        scales = [2.0 ** -k for k in range(14)]
-        cand = _evaluate(table, loglik, [theta + s * step for s in scales])
+        # Both directions are tried in one job, over a ladder of step lengths (at most 2 in log space).
+        scales = [2.0 ** -k for k in range(16)]
+        steps = [d * min(1.0, 2.0 / (np.abs(d).max() + 1e-300)) * sc for d in directions for sc in scales]
+        cand = _evaluate(table, loglik, columns, [theta + st for st in steps])
         k = int(np.argmax(cand))
         if cand[k] <= f0:
-            break
-        theta = theta + scales[k] * step
+            if np.abs(grad).max() < 1e-3 or h < 1e-7:
+                break
+            h /= 10
+            continue
         improvement = cand[k] - f0
+        theta = theta + steps[k]
         best = cand[k]
-        if improvement < tol * max(1.0, abs(best)) and np.linalg.norm(grad) < 1e-3:
+        if improvement < tol * max(1.0, abs(best)) and np.abs(grad).max() < 1e-3:
             break
     return np.exp(theta), float(best)
 
@@ -219,10 +220,9 @@ def fit_bgnbd(patterns: DataFrame) -> dict[str, float]:
     # The optimiser reads the patterns many times: materialise them once.
     patterns = patterns.checkpoint(eager=True)
 
-    def ll(r, alpha, a, b):
-        return bgnbd_log_likelihood(F.col("x"), F.col("tx"), F.col("T"), r, alpha, a, b)
-
-    (r, alpha, a, b), best = maximize_log_likelihood(patterns, ll, [0.5, 10.0, 0.8, 2.0])
+    (r, alpha, a, b), best = maximize_log_likelihood(
+        patterns, bgnbd_log_likelihood, ["x", "tx", "T"], [0.5, 10.0, 0.8, 2.0]
+    )
     return {"r": float(r), "alpha": float(alpha), "a": float(a), "b": float(b), "log_likelihood": best}
 
 
@@ -322,14 +322,14 @@ def repeat_spend(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     )
 
 
-def gamma_gamma_log_likelihood(x: Column, m: Column, p, q, gamma) -> Column:
+def gamma_gamma_log_likelihood(x, m, p, q, gamma) -> np.ndarray:
     """Per-customer Gamma-Gamma log-likelihood of mean spend ``m`` over ``x`` repeat orders."""
-    p, q, gamma = (v if isinstance(v, Column) else F.lit(float(v)) for v in (p, q, gamma))
-    xd = x.cast("double")
-    px = p * xd
+    x = np.asarray(x, dtype=float)
+    m = np.asarray(m, dtype=float)
+    px = p * x
     return (
-        log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(gamma)
-        + (px - 1) * F.log(m) + px * F.log(xd) - (px + q) * F.log(gamma + xd * m)
+        log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * np.log(gamma)
+        + (px - 1) * np.log(m) + px * np.log(x) - (px + q) * np.log(gamma + x * m)
     )
 
 
@@ -342,10 +342,7 @@ def fit_gamma_gamma(spend: DataFrame) -> dict[str, float]:
         .checkpoint(eager=True)
     )
 
-    def ll(p, q, gamma):
-        return gamma_gamma_log_likelihood(F.col("x"), F.col("m"), p, q, gamma)
-
-    (p, q, gamma), best = maximize_log_likelihood(rows, ll, [2.0, 3.0, 100.0])
+    (p, q, gamma), best = maximize_log_likelihood(rows, gamma_gamma_log_likelihood, ["x", "m"], [2.0, 3.0, 100.0])
     return {"p": float(p), "q": float(q), "gamma": float(gamma), "log_likelihood": best}
 
 
