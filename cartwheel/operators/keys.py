@@ -7,7 +7,7 @@ the new natural key, and a merge is a full outer join with presence flags.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import global_rank
@@ -19,9 +19,20 @@ def assign_keys(
     key_col: str,
     start_after: Column | None = None,
     key_type: str = "int",
+    bounded: bool = False,
 ) -> DataFrame:
-    """Add ``key_col`` = rank of the natural key ascending, from 1 (+ ``start_after``)."""
-    ranked = global_rank(df, [F.col(c).asc_nulls_first() for c in natural_key], "_key_rank")
+    """Add ``key_col`` = rank of the natural key ascending, from 1 (+ ``start_after``).
+
+    ``bounded`` is for lookup tables of a declared fixed size (territories,
+    offers, reasons, the product catalogue): their rows are numbered by a
+    single ordered window, which is cheaper than the distributed rank and
+    safe because the row count does not grow with the data.
+    """
+    order = [F.col(c).asc_nulls_first() for c in natural_key]
+    if bounded:
+        ranked = df.withColumn("_key_rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = global_rank(df, order, "_key_rank")
     offset = start_after if start_after is not None else F.lit(0)
     return ranked.withColumn(key_col, (F.col("_key_rank") + offset).cast(key_type)).drop("_key_rank")
 
@@ -34,6 +45,7 @@ def scd1_merge(
     load_ts: Column | None = None,
     refresh_update_time: bool = False,
     key_type: str = "int",
+    bounded: bool = False,
 ) -> DataFrame:
     """Overwrite-in-place (type 1) merge of ``source`` into ``target``.
 
@@ -49,7 +61,7 @@ def scd1_merge(
     load_ts = load_ts if load_ts is not None else F.current_timestamp()
     attrs = [c for c in source.columns if c not in natural_key and c not in (key_col,)]
     if target is None:
-        fresh = assign_keys(source, natural_key, key_col, key_type=key_type)
+        fresh = assign_keys(source, natural_key, key_col, key_type=key_type, bounded=bounded)
         return fresh.select(
             key_col, *natural_key, *attrs,
             load_ts.alias("dwh_load_date"), load_ts.alias("dwh_update_date"),
@@ -81,7 +93,7 @@ def scd1_merge(
     )
     kept = merged.filter(F.col("_in_t")).withColumn(key_col, F.col("_old_key").cast(key_type))
     new = merged.filter(~F.col("_in_t")).crossJoin(F.broadcast(max_key))
-    new = assign_keys(new, natural_key, key_col, start_after=F.col("_max_key"), key_type=key_type)
+    new = assign_keys(new, natural_key, key_col, start_after=F.col("_max_key"), key_type=key_type, bounded=bounded)
     cols = [key_col, *natural_key, *attrs, "dwh_load_date", "dwh_update_date"]
     return kept.select(*cols).unionByName(new.select(*cols))
 

@@ -15,12 +15,15 @@ from cartwheel.plans.silver import Silver
 
 
 def _dimension(rows: DataFrame, natural_key: str, key_col: str, existing: DataFrame | None,
-               load_ts: Column | None, refresh_update_time: bool = False) -> DataFrame:
-    """First load: keys by rank of the natural key. Later loads: type-1 merge into ``existing``."""
+               load_ts: Column | None, refresh_update_time: bool = False, bounded: bool = False) -> DataFrame:
+    """First load: keys by rank of the natural key. Later loads: type-1 merge into ``existing``.
+
+    ``bounded`` marks a lookup of declared fixed size (see ``assign_keys``).
+    """
     if existing is None:
-        keyed = assign_keys(rows, [natural_key], key_col)
+        keyed = assign_keys(rows, [natural_key], key_col, bounded=bounded)
         return keyed.select(key_col, *rows.columns)
-    merged = scd1_merge(existing, rows, [natural_key], key_col, load_ts, refresh_update_time)
+    merged = scd1_merge(existing, rows, [natural_key], key_col, load_ts, refresh_update_time, bounded=bounded)
     return merged.select(key_col, *rows.columns, "dwh_load_date", "dwh_update_date")
 
 
@@ -34,7 +37,7 @@ def territory_rows(silver: Silver) -> DataFrame:
 
 
 def dim_territory(silver: Silver, existing: DataFrame | None = None, load_ts: Column | None = None) -> DataFrame:
-    return _dimension(territory_rows(silver), "territory_id", "territory_key", existing, load_ts)
+    return _dimension(territory_rows(silver), "territory_id", "territory_key", existing, load_ts, bounded=True)
 
 
 def product_rows(silver: Silver) -> DataFrame:
@@ -61,7 +64,7 @@ def product_rows(silver: Silver) -> DataFrame:
 
 
 def dim_product(silver: Silver, existing: DataFrame | None = None, load_ts: Column | None = None) -> DataFrame:
-    return _dimension(product_rows(silver), "product_id", "product_key", existing, load_ts)
+    return _dimension(product_rows(silver), "product_id", "product_key", existing, load_ts, bounded=True)
 
 
 def specialoffer_rows(silver: Silver) -> DataFrame:
@@ -82,7 +85,7 @@ def specialoffer_rows(silver: Silver) -> DataFrame:
 
 
 def dim_specialoffer(silver: Silver, existing: DataFrame | None = None, load_ts: Column | None = None) -> DataFrame:
-    return _dimension(specialoffer_rows(silver), "specialoffer_id", "specialoffer_key", existing, load_ts)
+    return _dimension(specialoffer_rows(silver), "specialoffer_id", "specialoffer_key", existing, load_ts, bounded=True)
 
 
 def salesreason_rows(silver: Silver) -> DataFrame:
@@ -92,7 +95,7 @@ def salesreason_rows(silver: Silver) -> DataFrame:
 
 
 def dim_salesreason(silver: Silver, existing: DataFrame | None = None, load_ts: Column | None = None) -> DataFrame:
-    return _dimension(salesreason_rows(silver), "salesreason_id", "salesreason_key", existing, load_ts)
+    return _dimension(salesreason_rows(silver), "salesreason_id", "salesreason_key", existing, load_ts, bounded=True)
 
 
 def customer_rows(silver: Silver, territories: DataFrame) -> DataFrame:

@@ -36,12 +36,11 @@ def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], state_root:
     """
     table = f"{state_root.rstrip('/')}/revisions"
     staging = f"{state_root.rstrip('/')}/_staging"
+    mark = high_water_mark(spark, state_root)
     for batch in batches:
-        mark = high_water_mark(spark, state_root)
         pending = batch if mark is None else batch.filter(F.col("modifieddate") > F.lit(mark))
-        newest = pending.agg(F.max("modifieddate")).collect()[0][0]
-        if newest is None:
-            continue
-        merge_into_revision_table(spark, table, staging, pending, buckets)
-        record_high_water_mark(spark, state_root, newest)
+        newest = merge_into_revision_table(spark, table, staging, pending, buckets)
+        if newest is not None:
+            record_high_water_mark(spark, state_root, newest)
+            mark = newest
     return read_current_orders(spark, table)

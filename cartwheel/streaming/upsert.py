@@ -25,13 +25,18 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def merge_into_revision_table(spark: SparkSession, table_path: str, staging_root: str, batch: DataFrame,
-                              buckets: int = 64) -> int:
-    """Merge raw header rows into the revision table; returns the number of buckets rewritten."""
+                              buckets: int = 64):
+    """Merge raw header rows into the revision table.
+
+    Returns the newest ``modifieddate`` of the batch, or None for an empty batch.
+    """
     tagged = with_bucket(batch, buckets)
-    # At most ``buckets`` values: the list of partitions this batch touches.
-    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
+    # At most ``buckets`` rows: the partitions this batch touches and its newest change time.
+    touched_rows = tagged.groupBy(BUCKET).agg(F.max("modifieddate").alias("m")).collect()
+    if not touched_rows:
+        return None
+    touched = [r[BUCKET] for r in touched_rows]
+    newest = max(r["m"] for r in touched_rows)
     current = None
     if path_exists(spark, table_path):
         current = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
@@ -43,7 +48,7 @@ def merge_into_revision_table(spark: SparkSession, table_path: str, staging_root
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(table_path)
     )
-    return len(touched)
+    return newest
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
