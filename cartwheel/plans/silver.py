@@ -84,7 +84,9 @@ def clean_order_lines(detail: DataFrame) -> DataFrame:
 
 
 def silver_order_detail(detail: DataFrame) -> DataFrame:
-    return clean_order_lines(detail.dropDuplicates(["salesorderdetail_id"]))
+    """One valid line per id. Repeated ids are exact copies, so filtering before
+    de-duplicating gives the same rows while letting the filter reach the scan."""
+    return clean_order_lines(detail).dropDuplicates(["salesorderdetail_id"])
 
 
 PRODUCT_TEXT = ["name", "productnumber", "color", "size", "sizeunitmeasurecode",
