@@ -21,6 +21,17 @@ _PID = "_rank_pid"
 _POS = "_rank_pos"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+
+    Used where one derived table feeds several branches of a plan, so the
+    work behind it runs once; it also cuts the lineage, so a lost executor
+    re-reads the copy instead of recomputing it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide, line_cost, line_total, round_half_up
-from cartwheel.operators.ranking import equal_count_tiles
+from cartwheel.operators.ranking import equal_count_tiles, materialize
 from cartwheel.plans.silver import Silver
 
 
@@ -67,6 +67,11 @@ def buyers(silver: Silver) -> DataFrame:
     return silver.customer.select("customer_id").join(ids, "customer_id")
 
 
+def shared_customer_metrics(silver: Silver) -> DataFrame:
+    """``customer_metrics`` written once, for plans that read it in several branches."""
+    return materialize(customer_metrics(silver))
+
+
 def customer_metrics(silver: Silver) -> DataFrame:
     """Unrounded value, activity and breadth metrics per buying customer."""
     pairs = order_product_lines(silver)
@@ -236,7 +241,7 @@ def rfm_segments(silver: Silver) -> DataFrame:
 
 def segment_revenue(silver: Silver) -> DataFrame:
     """Customers and revenue per RFM segment."""
-    m = customer_metrics(silver)
+    m = shared_customer_metrics(silver)
     seg = rfm_segments_from(rfm_scores_from(m)).select("customer_id", "customer_segment")
     return (
         seg.join(m.select("customer_id", "total_revenue"), "customer_id")
@@ -247,7 +252,7 @@ def segment_revenue(silver: Silver) -> DataFrame:
 
 
 def segment_profit_retention(silver: Silver) -> DataFrame:
-    m = customer_metrics(silver)
+    m = shared_customer_metrics(silver)
     seg = rfm_segments_from(rfm_scores_from(m)).select("customer_id", "customer_segment")
     g = (
         seg.join(m.select("customer_id", "gross_profit", "total_orders"), "customer_id")

@@ -235,7 +235,7 @@ def _snapshot_key(snapshot: Column, customer_key: Column) -> Column:
 
 
 def fact_customer_analytics(silver: Silver, customers_dim: DataFrame) -> DataFrame:
-    m = customers.customer_metrics(silver)
+    m = customers.shared_customer_metrics(silver)
     value = customers.customer_value_from(m)
     share = customers.customer_contribution_from(m, customers.contribution_totals(silver))
     activity = customers.customer_activity_from(m)
