@@ -1,7 +1,7 @@
 """Source discovery: measure the raw tables themselves.
 
 Parquet files carry no catalog of keys or row counts, so discovery jobs
-combine the declared contracts (keys, relationships, descriptions) with
+combine the declared keys, relationships and descriptions with
 measurements taken from the data: one aggregate per table, then unions of
 the small per-table results.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide, line_total
-from cartwheel.operators.rules import orphan_rows, repeated_keys, union_all
+from cartwheel.operators.rules import repeated_keys, union_all
 from cartwheel.sources.extracts import Extracts
 
 

@@ -1,4 +1,4 @@
-"""Declared contracts of the twelve raw extracts of the order system.
+"""Declared schemas, keys and relationships of the twelve raw extracts of the order system.
 
 Schemas are stated as DDL in source column order; keys and foreign keys are
 data so that loaders, validators and discovery jobs share one definition.

@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with DuckDB reference results."""
+"""Row-set comparison of Spark results with DuckDB expected results."""
 
 from __future__ import annotations
 

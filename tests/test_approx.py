@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartwheel import jobs
-from cartwheel.plans.sql_reference import SILVER_CTES
+from cartwheel.plans.expected_sql import SILVER_CTES
 from cartwheel.sources.catalog import RAW_TABLES
 from tests.compare import duck_connection
 from tests.conftest import data_dir
