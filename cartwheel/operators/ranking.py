@@ -19,6 +19,8 @@ from cartwheel.session import work_dir
 
 _PID = "_rank_pid"
 _POS = "_rank_pos"
+_OFF = "_rank_offset"
+_TOTAL = "_rank_total"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -66,15 +68,15 @@ def global_rank(
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.sum("_n").over(Window.partitionBy(F.lit(1))).alias("_total"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF),
+        F.sum("_n").over(Window.partitionBy(F.lit(1))).alias(_TOTAL),
     )
     ranked = tagged.join(F.broadcast(offsets), _PID).withColumn(
-        rank_col, F.col("_off") + F.col(_POS) + F.lit(1)
+        rank_col, F.col(_OFF) + F.col(_POS) + F.lit(1)
     )
     if total_col:
-        ranked = ranked.withColumn(total_col, F.col("_total"))
-    return ranked.drop(_PID, _POS, "_off", "_total")
+        ranked = ranked.withColumn(total_col, F.col(_TOTAL))
+    return ranked.drop(_PID, _POS, _OFF, _TOTAL)
 
 
 def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:

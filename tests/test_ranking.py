@@ -36,3 +36,9 @@ def test_rank_is_dense_and_ordered(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, v int")
     assert equal_count_tiles(df, ["v", "id"], 5, "tile").count() == 0
+
+
+def test_total_column_any_name(spark):
+    df = spark.createDataFrame([(i,) for i in range(7)], "id long")
+    out = global_rank(df, ["id"], "_rank", total_col="_total", num_partitions=3).collect()
+    assert {r["_total"] for r in out} == {7} and sorted(r["_rank"] for r in out) == list(range(1, 8))
