@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.sources.catalog import RAW_SCHEMAS_DDL, RAW_TABLES, raw_schema
 
@@ -62,3 +63,18 @@ class Extracts:
 
     def items(self):
         return [(name, self[name]) for name in RAW_TABLES]
+
+
+def conform_schema(df: DataFrame, name: str, by_position: bool = True) -> DataFrame:
+    """Rename and cast ``df`` to the declared schema of raw table ``name``.
+
+    By position, the i-th column takes the i-th declared name, as a loader
+    that inserts without a column list would; otherwise columns are matched
+    by name. A wrong column count fails; casts run under ANSI rules, so an
+    overflowing or malformed value fails the job instead of becoming null.
+    """
+    declared = raw_schema(name)
+    if len(df.columns) != len(declared.fields):
+        raise SchemaMismatch(f"{name}: {len(df.columns)} columns, {len(declared.fields)} declared")
+    source = df.toDF(*[f.name for f in declared.fields]) if by_position else df.select(*[f.name for f in declared.fields])
+    return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
