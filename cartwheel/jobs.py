@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from cartwheel.operators.publish import new_run_id, write_table
+from cartwheel.operators.publish import commit, new_run_id, table_path, write_table
 from cartwheel.plans import basket, btyd, calendar, cohorts, customers, discovery, gold, history, loads, orders, profiling, sales
 from cartwheel.plans.calendar import dim_date_for
 from cartwheel.plans.silver import Silver
@@ -479,10 +479,13 @@ def gamma_gamma_spend(spark, source_dir):
 
 
 def customer_lifetime_value_forecast(spark, source_dir, gold_root: str | None = None):
-    """Forecast per customer, written to a new folder of the gold layer and returned as read back."""
+    """Forecast per customer, written back to the gold layer as a new committed run and returned as read back."""
     forecast = btyd.customer_lifetime_value_forecast(silver_of(spark, source_dir))
-    path = f"{gold_root or output_root(spark, 'gold')}/fact_customer_value_forecast"
+    root = gold_root or output_root(spark, "gold")
+    run = new_run_id()
+    path = table_path(root, run, "fact_customer_value_forecast")
     write_table(forecast, path)
+    commit(spark, root, run, ["fact_customer_value_forecast"])
     return spark.read.parquet(path)
 
 

@@ -26,10 +26,14 @@ def table_path(root: str, run_id: str, table: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Overwrite ``path`` with ``df`` and return the rows written, counted during the write."""
+    """Write ``df`` to the new folder ``path`` and return the rows written, counted during the write.
+
+    The folder must not exist yet: tables are only ever written into fresh
+    run folders, so nothing already stored is replaced or deleted.
+    """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

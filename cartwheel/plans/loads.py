@@ -54,9 +54,10 @@ def bronze_full_load(spark: SparkSession, source_dir: str, bronze_root: str,
     """Copy each active extract unchanged into bronze with one UTC load time for the run.
 
     Mappings run by ``load_order`` (null as 999), then ``mapping_id``. Each
-    table is one scan-and-write job with no shuffle; its target folder is
-    replaced, never appended to. A table whose stored schema differs from
-    its declaration fails alone and gives a null row count.
+    table is one scan-and-write job with no shuffle into this run's folder;
+    the run is then committed, so it replaces the previous bronze copy for
+    readers without deleting or appending to it. A table whose stored schema
+    differs from its declaration fails alone and gives a null row count.
     """
     mappings = mappings if mappings is not None else default_mappings(spark)
     load_ts = load_ts or utc_now()
@@ -81,21 +82,25 @@ def bronze_full_load(spark: SparkSession, source_dir: str, bronze_root: str,
         df = read_extract(spark, source_dir, m.source_table).withColumn(
             "dwh_load_date", F.lit(load_ts).cast("timestamp_ntz")
         )
-        n = write_table(df, f"{bronze_root.rstrip('/')}/{m.dest_table}")
+        n = write_table(df, table_path(bronze_root, report.run_id, m.dest_table))
         report.rows[m.source_table] = n
         report.seconds[m.source_table] = time.monotonic() - start
         out.append((m.source_table, n))
         log.info("bronze %s: %d rows in %.2fs", m.source_table, n, report.seconds[m.source_table])
+    commit(spark, bronze_root, report.run_id, list(report.rows))
+    report.published = True
     return spark.createDataFrame(out, "table_name string, rows_loaded bigint"), report
 
 
 def bronze_row_reconcile(raw: Extracts, bronze_root: str) -> DataFrame:
+    """Raw and published bronze row counts per table; a missing bronze table counts 0 rows."""
     spark = raw.spark
+    run = latest_run(spark, bronze_root)
     frames = []
     for name, df in raw.items():
         src = df.agg(F.count(F.lit(1)).alias("source_rows"))
-        path = f"{bronze_root.rstrip('/')}/{name}"
-        if path_exists(spark, path):
+        path = table_path(bronze_root, run, name) if run else None
+        if path and path_exists(spark, path):
             bronze = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("bronze_rows"))
         else:
             bronze = spark.range(1).select(F.lit(0).cast("bigint").alias("bronze_rows"))

@@ -35,11 +35,10 @@ def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], state_root:
     recorded only after a batch's buckets are written.
     """
     table = f"{state_root.rstrip('/')}/revisions"
-    staging = f"{state_root.rstrip('/')}/_staging"
     mark = high_water_mark(spark, state_root)
     for batch in batches:
         pending = batch if mark is None else batch.filter(F.col("modifieddate") > F.lit(mark))
-        newest = merge_into_revision_table(spark, table, staging, pending, buckets)
+        newest = merge_into_revision_table(spark, table, pending, buckets)
         if newest is not None:
             record_high_water_mark(spark, state_root, newest)
             mark = newest

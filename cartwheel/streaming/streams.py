@@ -31,10 +31,9 @@ def run_order_upsert(spark: SparkSession, stream_dir: str, state_root: str, chec
     replayed after a failure merges to the same result.
     """
     table = f"{state_root.rstrip('/')}/revisions"
-    staging = f"{state_root.rstrip('/')}/_staging"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_revision_table(spark, table, staging, batch, buckets)
+        merge_into_revision_table(spark, table, batch, buckets)
 
     query = (
         file_stream(spark, stream_dir, "salesorderheader", max_files_per_trigger)
@@ -92,7 +91,7 @@ def run_daily_revenue(spark: SparkSession, stream_dir: str, orders: DataFrame, s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         run = new_run_id()
-        batch.write.mode("overwrite").parquet(table_path(state_root, run, "daily_revenue"))
+        batch.write.mode("errorifexists").parquet(table_path(state_root, run, "daily_revenue"))
         commit(spark, state_root, run, ["daily_revenue"])
 
     query = (

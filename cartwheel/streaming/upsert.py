@@ -1,31 +1,36 @@
 """Bucketed revision table: merge batches of header changes, rewriting only touched buckets.
 
-The table is partitioned by a hash bucket of ``salesorder_id`` and keeps the
-highest revision of every order whatever its status. A batch is merged by
-reading only the buckets it touches, materialising the merged buckets in a
-staging folder, and overwriting just those partitions (dynamic partition
-overwrite). Merging is idempotent, so a batch applied twice changes nothing.
+The table is partitioned by a hash bucket of ``salesorder_id`` and by a
+generation, and keeps the highest revision of every order whatever its
+status. A batch reads the newest generation of only the buckets it
+touches, merges, and appends the merged buckets as a new generation;
+nothing is ever deleted, and readers take each bucket's newest generation.
+Merging is idempotent, so a batch applied twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import path_exists
+from cartwheel.operators.publish import new_run_id, path_exists
 from cartwheel.plans.history import current_orders, merge_header_batch
 
 BUCKET = "bucket"
+GENERATION = "generation"
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64("salesorder_id"), F.lit(buckets)).cast("int"))
 
 
-def merge_into_revision_table(spark: SparkSession, table_path: str, staging_root: str, batch: DataFrame,
-                              buckets: int = 64):
+def newest_generation(stored: DataFrame) -> DataFrame:
+    """Rows of each bucket's newest generation (one small aggregate over the partition columns)."""
+    newest = stored.groupBy(BUCKET).agg(F.max(GENERATION).alias(GENERATION))
+    return stored.join(newest, [BUCKET, GENERATION], "left_semi")
+
+
+def merge_into_revision_table(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = 64):
     """Merge raw header rows into the revision table.
 
     Returns the newest ``modifieddate`` of the batch, or None for an empty batch.
@@ -39,18 +44,17 @@ def merge_into_revision_table(spark: SparkSession, table_path: str, staging_root
     newest = max(r["m"] for r in touched_rows)
     current = None
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
+        stored = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
+        current = newest_generation(stored).drop(GENERATION)
     merged = merge_header_batch(current, tagged)
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
     (
-        spark.read.parquet(staging).select(*merged.columns)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(table_path)
+        merged.withColumn(GENERATION, F.lit(new_run_id()))
+        .write.mode("append").partitionBy(BUCKET, GENERATION).parquet(table_path)
     )
     return newest
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The silver order headers held by a revision table (bucket column dropped)."""
-    return current_orders(spark.read.parquet(table_path).drop(BUCKET))
+    """The silver order headers held by a revision table."""
+    stored = spark.read.parquet(table_path)
+    return current_orders(newest_generation(stored).drop(BUCKET, GENERATION))
