@@ -166,6 +166,10 @@ def sales_kpis_by_product(spark, source_dir):
     return sales.sales_kpis(silver_of(spark, source_dir), ["product_id"])
 
 
+def sales_kpis_by_order(spark, source_dir):
+    return sales.sales_kpis(silver_of(spark, source_dir), ["salesorder_id"])
+
+
 def offer_performance(spark, source_dir):
     return sales.offer_performance(silver_of(spark, source_dir))
 
@@ -414,6 +418,10 @@ def product_mix(spark, source_dir):
     return profiling.product_mix(_raw(spark, source_dir))
 
 
+def finished_goods_mix(spark, source_dir):
+    return profiling.product_mix(_raw(spark, source_dir), by="finishedgoodsflag")
+
+
 def product_lifecycle(spark, source_dir):
     return profiling.product_lifecycle(_raw(spark, source_dir))
 

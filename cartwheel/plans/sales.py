@@ -19,7 +19,8 @@ def order_lines(silver: Silver, header_cols: list[str]) -> DataFrame:
 
 def _order_level(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Reduce lines to one row per order (within ``keys``), so distinct counts need no row expansion."""
-    return lines.groupBy(*keys, "salesorder_id", "customer_id").agg(
+    grain = list(dict.fromkeys([*keys, "salesorder_id", "customer_id"]))
+    return lines.groupBy(*grain).agg(
         F.sum("L").alias("revenue"),
         F.sum("orderqty").alias("quantity"),
         F.sum("unitprice").alias("_price_sum"),
