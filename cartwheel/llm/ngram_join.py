@@ -9,8 +9,8 @@ reach the overlap needed.
 
 The result asks for groups, not for pairs, so pairs are not listed:
 
-1. Of all sets that share a shingle in this way, each is joined with two of
-   them only. In a large group of near copies that links nearly everything.
+1. Of all sets that share a shingle in this way, each is joined with the
+   most central of them only. In a large group of near copies that links nearly everything.
 2. Where a shared shingle still connects sets of different groups, the sets
    outside its largest group are held against all others. Parity bits of the
    sets rule out most of these pairs before the trie sees them.
@@ -21,6 +21,7 @@ Sets have 64-bit names made of their shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -35,7 +36,7 @@ from cartwheel.llm.components import connected_components
 from cartwheel.llm.stages import stored, sum_parts, summed
 from cartwheel.llm.words import hashed_words, mixed, shingles, text_slices
 
-_SKETCH_BITS, _PARITY_BITS = 18, 1024
+_SKETCH_BITS = 18
 _CHUNK, _STREAM = 256, 4096
 
 
@@ -59,7 +60,10 @@ def _name(grams: np.ndarray) -> int:
 
 
 def _parity(grams: np.ndarray) -> bytes:
-    return np.packbits(np.bincount((grams >> np.uint64(20)) % np.uint64(_PARITY_BITS), minlength=_PARITY_BITS) & 1).tobytes()
+    """For each of 1024 hash values, or as many as the set has shingles: is the number of its shingles odd?"""
+    size = max(1024, 1 << max(0, len(grams) - 1).bit_length())
+    odd = np.bincount((grams >> np.uint64(20)) % np.uint64(size), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def _ordered(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -102,7 +106,7 @@ def _described(rows: DataFrame, id_field: StructField) -> tuple[DataFrame, np.nd
 
 
 def _meetings(rows: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(gram, name, low, high): sets that share an early shingle, and the smallest and largest name among them."""
+    """(gram, name, at, held): sets that share an early shingle, its place in each, and how many rows hold it."""
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,10 +119,10 @@ def _meetings(rows: DataFrame, levels: np.ndarray) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([pa.array(names), lists], ["name", "grams"])
 
-    every = rows.select("text").mapInArrow(early, "name long, grams array<long>").select(F.explode("grams").alias("gram"), "name")
+    every = rows.select("text").mapInArrow(early, "name long, grams array<long>").select(F.posexplode("grams").alias("at", "gram"), "name")
     same = Window.partitionBy("gram")
-    every = every.withColumns({"low": F.min("name").over(same), "high": F.max("name").over(same)})
-    return stored(every.where("low != high"))
+    every = every.withColumns({"low": F.min("name").over(same), "high": F.max("name").over(same), "held": F.count("name").over(same)})
+    return stored(every.where("low != high").select("gram", "name", "at", "held").distinct())
 
 
 class GramTrie:
@@ -178,22 +182,12 @@ class GramTrie:
 def _similar_pairs(pairs: DataFrame, rows: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar; a's set is looked up in tries of its partners."""
     pairs = stored(pairs)
-    keys = sets.groupBy("name").agg(F.min("row_key").alias("row_key"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(keys, "name").select("row_key")
-
-    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(_name(g), _ordered(g, levels).tobytes()) for _, g in _sets(batch["text"]) if len(g)]
-            if found:
-                names, grams = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(grams, pa.binary())], ["name", "grams"])
-
-    grams = stored(rows.join(wanted, "row_key", "left_semi").select("text").mapInArrow(ordered, "name long, grams binary"))
     # A set with very many partners is sent to several tasks, each with a part of them.
     split = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _STREAM).cast("int").alias("tasks"))
     partners = pairs.join(split, "a").select("a", F.pmod(F.hash("b"), F.col("tasks")).alias("task"), F.lit(1).alias("side"), F.col("b").alias("name"))
     queries = split.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("side"), F.col("a").alias("name"))
-    meeting = queries.unionByName(partners).join(grams, "name")
+    # Texts are sent rather than sets, as they take half the room.
+    meeting = queries.unionByName(partners).join(sets.select("name", "row_key"), "name").join(rows.select("row_key", "text"), "row_key")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, query, names, held = None, None, [], []
@@ -206,11 +200,12 @@ def _similar_pairs(pairs: DataFrame, rows: DataFrame, sets: DataFrame, levels: n
 
         for batch in batches:
             out = []
-            for a, task, side, name, raw in zip(*(batch[c].to_pylist() for c in ("a", "task", "side", "name", "grams"))):
+            columns = (batch[c].to_pylist() for c in ("a", "task", "side", "name"))
+            for a, task, side, name, (_, grams) in zip(*columns, _sets(batch["text"])):
                 if (a, task) != now:
                     out += links()
                     now = (a, task)
-                own = np.frombuffer(raw, np.uint64)
+                own = _ordered(grams, levels)
                 if side == 0:
                     query = own
                     continue
@@ -221,7 +216,7 @@ def _similar_pairs(pairs: DataFrame, rows: DataFrame, sets: DataFrame, levels: n
             yield _pair_batch(out)
         yield _pair_batch(list(links()))
 
-    dealt = meeting.repartition("a", "task").sortWithinPartitions("a", "task", "side")
+    dealt = meeting.drop("row_key").repartition("a", "task").sortWithinPartitions("a", "task", "side")
     return stored(dealt.mapInArrow(walk, "a long, b long"))
 
 
@@ -230,36 +225,64 @@ def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], ["a", "b"])
 
 
-def _possible(n: np.ndarray, parity: np.ndarray, other_n: np.ndarray, other_parity: np.ndarray) -> np.ndarray:
+def _folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The parity bits for fewer hash values: halves are added up until a row has ``words`` words."""
+    while bits.shape[-1] > words:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
+
+
+def _possible(n: np.ndarray, bits: np.ndarray, other_n: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
     """Whether sizes and parity bits allow two sets to be similar: each differing bit is a shingle not shared."""
-    differ = np.bitwise_count(parity ^ other_parity).sum(axis=-1, dtype=np.int64)
-    return n + other_n - differ >= 2 * needed_overlap(n, other_n)
+    words = min(bits.shape[-1], other_bits.shape[-1])
+    differ = np.bitwise_count(_folded(bits, words) ^ _folded(other_bits, words)).sum(axis=-1, dtype=np.int64)
+    return np.minimum(np.minimum(n, other_n), (n + other_n - differ) // 2) >= needed_overlap(n, other_n)
+
+
+def _by_length(raw: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, their parity bits) for each length that occurs."""
+    lengths = np.array([len(x) for x in raw])
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, np.frombuffer(b"".join([raw[i] for i in rows]), np.uint64).reshape(len(rows), -1)
 
 
 def _star_pairs(meetings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set with the smallest and the largest name that it meets, where the two may be similar."""
-    pairs = meetings.select(F.explode(F.array("low", "high")).alias("a"), F.col("name").alias("b")).where("a != b").distinct()
+    """Each set with the most central ones that it meets, where the two may be similar.
+
+    The text that near copies were made from shares more with each of them
+    than they share with one another. So it meets the most sets.
+    """
+    central = meetings.groupBy("name").agg(F.sum("held").alias("met"))
+    best = meetings.join(central, "name").groupBy("gram").agg(F.max(F.struct("met", "name"))["name"].alias("a"))
+    pairs = meetings.join(best, "gram").select("a", F.col("name").alias("b")).where("a != b").distinct()
     known = sets.select("name", "n", "parity")
     both = pairs.join(known.withColumnsRenamed({"name": "a", "n": "n1", "parity": "p1"}), "a")
     both = both.join(known.withColumnsRenamed({"name": "b", "n": "n2", "parity": "p2"}), "b").select("a", "b", "n1", "p1", "n2", "p2")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [_bits(batch[c]) for c in ("p1", "p2")]
-            fits = _possible(batch["n1"].to_numpy(), bits[0], batch["n2"].to_numpy(), bits[1])
+            fits, sizes = np.zeros(batch.num_rows, bool), (batch["n1"].to_numpy(), batch["n2"].to_numpy())
+            first, second = batch["p1"].to_pylist(), batch["p2"].to_pylist()
+            for rows, bits in _by_length(first):
+                for inner, others in _by_length([second[i] for i in rows]):
+                    own = rows[inner]
+                    fits[own] = _possible(sizes[0][own], bits[inner], sizes[1][own], others)
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     return both.mapInArrow(keep, "a long, b long")
 
 
-def _bits(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, _PARITY_BITS // 64)
-
-
 def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets that meet, belong to different groups as yet and may be similar."""
-    labelled = meetings.select("gram", "name").distinct().join(groups.withColumnRenamed("node", "name"), "name", "left")
-    labelled = stored(labelled.withColumn("component", F.coalesce("component", "name")))
+    labelled = sets.select("name", "n").join(groups.withColumnRenamed("node", "name"), "name", "left")
+    # Similar sets differ by a quarter in size at most, so they share one of two neighbouring size classes.
+    size_class = F.floor(F.log("n") / math.log(1.2501))
+    labelled = meetings.select("gram", "name", "at").join(labelled, "name").select(
+        "name", "at", F.coalesce("component", "name").alias("component"), "gram", F.explode(F.array(size_class, size_class + 1)).alias("class")
+    )
+    labelled = stored(labelled.withColumn("gram", F.xxhash64("gram", "class")).drop("class"))
     sizes = labelled.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = (
         sizes.groupBy("gram")
@@ -273,32 +296,34 @@ def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) ->
     )
     block, task = F.pmod(F.hash("name"), F.col("blocks")), F.pmod(F.hash("name", F.lit(1)), F.col("tasks"))
     every_task, every_block = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("tasks", "blocks"))
-    columns = ["gram", "name", "component"]
+    columns = ["gram", "name", "at", "component"]
     few = members.where("component != top").select(*columns, F.lit(0).alias("side"), block.alias("block"), every_task.alias("task"))
     all_ = members.select(*columns, F.lit(1).alias("side"), every_block.alias("block"), task.alias("task"))
     meeting = few.unionByName(all_).join(sets.select("name", "n", "parity"), "name")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, few_rows, known = None, [], None
+        now, few_rows, known = None, [], []
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("gram", "block", "task", "side")]
-            keys = list(zip(*columns))
-            names, labels, n = (batch[c].to_numpy() for c in ("name", "component", "n"))
-            bits, out, at = _bits(batch["parity"]), [], 0
-            for key, same in groupby(keys):
-                end = at + len(list(same))
-                part, at = slice(at, end), end
-                if key[:3] != now:
-                    now, few_rows, known = key[:3], [], None
-                rows = (names[part], labels[part], n[part], bits[part])
-                if key[3] == 0:
-                    few_rows.append(rows)
+            found: dict[tuple[int, int], None] = {}
+            columns = (batch[c].to_pylist() for c in ("gram", "block", "task", "side", "name", "component", "n", "at", "parity"))
+            for gram, block, task, side, name, component, n, at, parity in zip(*columns):
+                if (gram, block, task) != now:
+                    now, few_rows, known = (gram, block, task), [], []
+                if side == 0:
+                    few_rows.append((name, component, n, n - at, parity))
                     continue
-                known = known or tuple(np.concatenate(x) for x in zip(*few_rows))
-                for i in range(len(rows[0])):
-                    fits = _possible(rows[2][i], rows[3][i], known[2], known[3]) & (known[1] != rows[1][i])
-                    out += [(min(int(rows[0][i]), int(x)), max(int(rows[0][i]), int(x))) for x in known[0][fits]]
-            yield _pair_batch(list(dict.fromkeys(out)))
+                if not known:
+                    names, labels, sizes, rests, raw = zip(*few_rows)
+                    numbers = np.array([names, labels, sizes, rests])
+                    known = [(numbers[:, rows], bits) for rows, bits in _by_length(raw)]
+                own = np.frombuffer(parity, np.uint64)
+                for (names, labels, sizes, rests), bits in known:
+                    # The first shingle that similar sets share is followed by enough others in both.
+                    fits = (labels != component) & (np.minimum(n - at, rests) >= needed_overlap(n, sizes))
+                    if fits.any():
+                        fits &= _possible(n, own, sizes, bits)
+                    found |= {(min(name, x), max(name, x)): None for x in names[fits].tolist()}
+            yield _pair_batch(list(found))
 
     keys = ["gram", "block", "task"]
     dealt = meeting.repartition(*keys).sortWithinPartitions(*keys, "side")
