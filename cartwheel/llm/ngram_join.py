@@ -38,6 +38,8 @@ from cartwheel.llm.words import hashed_words, mixed, shingles, text_slices
 
 _SKETCH_BITS = 18
 _CHUNK, _STREAM = 256, 4096
+#: So few sets are compared one by one, more in arrays.
+_FEW = 16
 
 
 def needed_overlap(a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
@@ -312,6 +314,12 @@ def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) ->
                 if side == 0:
                     few_rows.append((name, component, n, n - at, parity))
                     continue
+                if len(few_rows) <= _FEW:
+                    for other, label, size, rest, bits in few_rows:
+                        if label != component and min(n - at, rest) >= needed_overlap(n, size):
+                            if _possible(n, np.frombuffer(parity, np.uint64), size, np.frombuffer(bits, np.uint64)):
+                                found[min(name, other), max(name, other)] = None
+                    continue
                 if not known:
                     names, labels, sizes, rests, raw = zip(*few_rows)
                     numbers = np.array([names, labels, sizes, rests])
