@@ -52,12 +52,16 @@ def scd1_merge(
     A natural key in both keeps the target's surrogate key and load time and
     takes every source attribute, nulls included. A key only in the source
     gets max(target key) + its rank among the new keys. A key only in the
-    target stays unchanged. ``source`` must hold each natural key once.
+    target stays unchanged. A natural key that
+    ``source`` holds more than once is an error.
 
     Audit columns: ``dwh_load_date`` is kept for matched rows and set to
     ``load_ts`` for new ones; ``dwh_update_date`` is set to ``load_ts`` on new
     rows and, with ``refresh_update_time``, on every matched row.
     """
+    repeated = source.groupBy(*natural_key).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"the source of a merge holds a key more than once: {repeated.asDict()}")
     load_ts = load_ts if load_ts is not None else F.current_timestamp()
     attrs = [c for c in source.columns if c not in natural_key and c not in (key_col,)]
     if target is None:

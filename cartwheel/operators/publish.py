@@ -2,7 +2,8 @@
 
 A load writes every table of a run into a fresh folder ``<root>/runs/<run_id>/<table>``
 and never touches a folder it reads. Only after validation does it append
-one record to ``<root>/_commits``; readers take the newest committed run.
+one record to ``<root>/_commits``; readers take, for each table,
+the newest committed run that holds it.
 One writer per root is assumed.
 """
 
@@ -56,13 +57,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest committed run id under ``root``, or None before the first commit."""
+def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
+    """The newest committed run under ``root`` that holds ``table``, or None if there is none."""
     commits_path = f"{root.rstrip('/')}/_commits"
     if not path_exists(spark, commits_path):
         return None
     try:
-        commits = spark.read.schema("run_id string").json(commits_path)
+        commits = spark.read.schema("run_id string, tables array<string>").json(commits_path)
+        commits = commits.where(F.array_contains("tables", table))
         row = commits.agg(F.max("run_id").alias("r")).collect()[0]
     except AnalysisException:
         return None
@@ -70,7 +72,7 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    run = latest_run(spark, root)
+    run = latest_run(spark, root, table)
     if run is None:
         return None
     return spark.read.parquet(table_path(root, run, table))

@@ -252,6 +252,8 @@ def _conditional_expected(pdf, t: float):
         total = total + term
         if np.all(np.abs(term) <= 1e-15 * np.abs(total)):
             break
+    else:
+        raise ArithmeticError("the series for expected purchases did not converge")
     head = (a + b + x - 1) / (a - 1) * (1 - np.power(1 - z, a - 1) * total)
     odds = np.where(x > 0, a / np.maximum(b + x - 1, 1e-300) * np.power((alpha + T) / (alpha + tx), r + x), 0.0)
     return np.maximum(head / (1 + odds), 0.0)
@@ -273,7 +275,7 @@ def expected_purchases_frame(cal: DataFrame, params: DataFrame, t: float) -> Dat
 def expected_holdout_purchases(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Expected purchases over the holdout span (cutoff to D: holdout + 1 days) next to the observed count."""
     cal = btyd_calibration(silver, holdout_days)
-    params = bgnbd_fit(silver)
+    params = bgnbd_fit(silver, holdout_days)
     expected = expected_purchases_frame(cal, params, float(holdout_days + 1))
     actual = btyd_holdout(silver, holdout_days)
     return expected.join(actual, "customer_id", "left").select(

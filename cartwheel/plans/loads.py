@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import commit, latest_run, new_run_id, path_exists, table_path, write_table
+from cartwheel.operators.publish import commit, latest_run, new_run_id, path_exists, read_published, table_path, write_table
 from cartwheel.operators.rules import count_rules, key_repeat_summary, orphan_rows, union_all
 from cartwheel.plans import gold as G
 from cartwheel.plans.calendar import dim_date_for
@@ -95,10 +95,10 @@ def bronze_full_load(spark: SparkSession, source_dir: str, bronze_root: str,
 def bronze_row_reconcile(raw: Extracts, bronze_root: str) -> DataFrame:
     """Raw and published bronze row counts per table; a missing bronze table counts 0 rows."""
     spark = raw.spark
-    run = latest_run(spark, bronze_root)
     frames = []
     for name, df in raw.items():
         src = df.agg(F.count(F.lit(1)).alias("source_rows"))
+        run = latest_run(spark, bronze_root, name)
         path = table_path(bronze_root, run, name) if run else None
         if path and path_exists(spark, path):
             bronze = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("bronze_rows"))
@@ -319,10 +319,9 @@ def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None
     load_ts = load_ts or utc_now()
     ts = F.lit(load_ts).cast("timestamp")
     report = LoadReport(run_id=new_run_id())
-    previous = latest_run(spark, gold_root)
 
     def existing(name):
-        return None if previous is None else spark.read.parquet(table_path(gold_root, previous, name))
+        return read_published(spark, gold_root, name)
 
     def store(name, df, partition_by=None):
         start = time.monotonic()

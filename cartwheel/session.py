@@ -23,7 +23,7 @@ RECOMMENDED_CONF = {
 def build_session(
     master: str = "local[8]",
     app_name: str = "cartwheel",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
     driver_memory: str = "16g",
@@ -36,7 +36,9 @@ def build_session(
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        # A cluster keeps its own setting unless the caller names one.
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     if master.startswith("local"):
         # In local mode the driver JVM runs every task.
         conf["spark.driver.memory"] = driver_memory

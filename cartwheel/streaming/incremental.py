@@ -29,15 +29,16 @@ def record_high_water_mark(spark: SparkSession, state_root: str, mark: dt.dateti
 def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], state_root: str, buckets: int = 64) -> DataFrame:
     """Merge change batches in time order into the silver order-header table.
 
-    Rows at or below the recorded high-water mark were applied by an
-    earlier run and are skipped, so a restarted load resumes where it
-    stopped; applying a batch twice changes nothing either way. The mark is
+    Rows below the recorded high-water mark were applied by an earlier run
+    and are skipped, so a restarted load resumes where it stopped. Rows at the
+    mark may be new, as one day can be cut across two batches, so they are
+    merged again; applying a row twice changes nothing. The mark is
     recorded only after a batch's buckets are written.
     """
     table = f"{state_root.rstrip('/')}/revisions"
     mark = high_water_mark(spark, state_root)
     for batch in batches:
-        pending = batch if mark is None else batch.filter(F.col("modifieddate") > F.lit(mark))
+        pending = batch if mark is None else batch.filter(F.col("modifieddate") >= F.lit(mark))
         newest = merge_into_revision_table(spark, table, pending, buckets)
         if newest is not None:
             record_high_water_mark(spark, state_root, newest)

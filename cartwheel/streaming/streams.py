@@ -101,7 +101,7 @@ def run_daily_revenue(spark: SparkSession, stream_dir: str, orders: DataFrame, s
         .start()
     )
     query.awaitTermination()
-    run = latest_run(spark, state_root)
+    run = latest_run(spark, state_root, "daily_revenue")
     return spark.read.parquet(table_path(state_root, run, "daily_revenue"))
 
 

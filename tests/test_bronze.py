@@ -22,14 +22,14 @@ def test_bronze_round_trip(spark):
     status = {r["table_name"]: r["status"] for r in loads.bronze_row_reconcile(Extracts(spark, folder), root).collect()}
     assert set(status.values()) == {"Match"}
     raw = read_extract(spark, folder, "salesorderheader")
-    bronze = spark.read.parquet(table_path(root, latest_run(spark, root), "salesorderheader"))
+    bronze = spark.read.parquet(table_path(root, latest_run(spark, root, "salesorderheader"), "salesorderheader"))
     assert bronze.columns == raw.columns + ["dwh_load_date"]
     assert bronze.select("dwh_load_date").distinct().count() == 1
     assert Counter(bronze.drop("dwh_load_date").collect()) == Counter(raw.collect())
     assert counts["salesorderheader"] == raw.count()
     # A second run replaces the published copy instead of appending to it.
-    first = latest_run(spark, root)
+    first = latest_run(spark, root, "salesorderheader")
     loads.bronze_full_load(spark, folder, root)
-    second = latest_run(spark, root)
+    second = latest_run(spark, root, "salesorderheader")
     assert second != first
     assert spark.read.parquet(table_path(root, second, "salesorderheader")).count() == raw.count()

@@ -75,7 +75,7 @@ def test_clean_silver_publishes_and_bad_row_blocks(spark, clean_dir):
     root = tempfile.mkdtemp(prefix="cartwheel-silver-")
     counts, report = loads.silver_load(Silver(Extracts(spark, clean_dir)), root)
     assert report.published
-    run = latest_run(spark, root)
+    run = latest_run(spark, root, "person")
     for row in counts.collect():
         assert spark.read.parquet(table_path(root, run, row["table_name"])).count() == row["loaded_rows"]
     # Seed one header with an invalid status: the gate must stop the whole load.
@@ -88,18 +88,18 @@ def test_clean_silver_publishes_and_bad_row_blocks(spark, clean_dir):
         df.write.parquet(os.path.join(bad, f"{name}.parquet"))
     root2 = tempfile.mkdtemp(prefix="cartwheel-silver-")
     _, report2 = loads.silver_load(Silver(Extracts(spark, bad)), root2)
-    assert not report2.published and latest_run(spark, root2) is None
+    assert not report2.published and latest_run(spark, root2, "person") is None
 
 
 def test_gold_publishes_and_keeps_keys_on_reload(spark, clean_dir):
     root = tempfile.mkdtemp(prefix="cartwheel-gold-")
     first, report = loads.gold_load(Silver(Extracts(spark, clean_dir)), root)
     assert report.published, report.failures
-    run1 = latest_run(spark, root)
+    run1 = latest_run(spark, root, "dim_customer")
     keys1 = {r["customer_id"]: r["customer_key"] for r in spark.read.parquet(table_path(root, run1, "dim_customer")).collect()}
     second, report2 = loads.gold_load(Silver(Extracts(spark, clean_dir)), root)
     assert report2.published
-    run2 = latest_run(spark, root)
+    run2 = latest_run(spark, root, "dim_customer")
     assert run2 != run1
     keys2 = {r["customer_id"]: r["customer_key"] for r in spark.read.parquet(table_path(root, run2, "dim_customer")).collect()}
     assert keys1 == keys2
