@@ -206,38 +206,24 @@ def probability_alive(spark, source_dir):
 
 # Star schema ------------------------------------------------------------------------------------
 
-_DIM_COLUMNS = {
-    "territory": ["territory_key", "territory_id", "territory_name", "country_code", "region_group"],
-    "product": ["product_key", "product_id", "product_name", "product_number", "category_name", "subcategory_name",
-                "color", "size", "product_line", "class", "style", "list_price", "standard_cost",
-                "days_to_manufacture", "is_active"],
-    "specialoffer": ["specialoffer_key", "specialoffer_id", "offer_description", "discount_pct", "offer_type",
-                     "offer_category", "start_date", "end_date", "min_qty", "max_qty", "is_active"],
-    "salesreason": ["salesreason_key", "salesreason_id", "reason_name", "reason_type"],
-    "customer": ["customer_key", "customer_id", "person_id", "customer_name", "person_type", "email_address",
-                 "address_line1", "address_line2", "city", "state_province", "country", "postal_code",
-                 "territory_key"],
-}
-
-
 def dim_territory(spark, source_dir):
-    return gold.dim_territory(silver_of(spark, source_dir)).select(*_DIM_COLUMNS["territory"])
+    return gold.dim_territory(silver_of(spark, source_dir))
 
 
 def dim_product(spark, source_dir):
-    return gold.dim_product(silver_of(spark, source_dir)).select(*_DIM_COLUMNS["product"])
+    return gold.dim_product(silver_of(spark, source_dir))
 
 
 def dim_specialoffer(spark, source_dir):
-    return gold.dim_specialoffer(silver_of(spark, source_dir)).select(*_DIM_COLUMNS["specialoffer"])
+    return gold.dim_specialoffer(silver_of(spark, source_dir))
 
 
 def dim_salesreason(spark, source_dir):
-    return gold.dim_salesreason(silver_of(spark, source_dir)).select(*_DIM_COLUMNS["salesreason"])
+    return gold.dim_salesreason(silver_of(spark, source_dir))
 
 
 def dim_customer(spark, source_dir):
-    return gold.dim_customer(silver_of(spark, source_dir)).select(*_DIM_COLUMNS["customer"])
+    return gold.dim_customer(silver_of(spark, source_dir))
 
 
 def _gold_tables(spark, source_dir) -> gold.GoldTables:
@@ -336,6 +322,10 @@ def gold_load(spark, source_dir, gold_root: str | None = None):
     return out
 
 
+def warehouse_refresh(spark, source_dir, root: str | None = None):
+    return loads.warehouse_refresh(spark, source_dir, root or output_root(spark, "warehouse"))
+
+
 # Profiling of the raw extracts ------------------------------------------------------------------
 
 def _raw(spark, source_dir) -> Extracts:

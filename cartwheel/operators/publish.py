@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -41,15 +40,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return int(obs.get["rows"])
 
 
-def commit(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> None:
-    """Append the commit record that makes run ``run_id`` the published version."""
+def commit(spark: SparkSession, root: str, run_id: str, tables: list[str], mark: dt.datetime | None = None) -> None:
+    """Append the commit record that makes run ``run_id`` the published version.
+
+    ``mark`` records how far a load that takes changes in time order has come.
+    """
     record = spark.createDataFrame(
-        [(run_id, tables, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "run_id string, tables array<string>, committed_at timestamp_ntz",
+        [(run_id, tables, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), mark)],
+        "run_id string, tables array<string>, committed_at timestamp_ntz, mark timestamp_ntz",
     )
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
 
 
+def commits(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """(run_id, mark) of every committed run under ``root`` that holds ``table``."""
+    path, schema = f"{root.rstrip('/')}/_commits", "run_id string, tables array<string>, mark timestamp_ntz"
+    found = spark.read.schema(schema).json(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return found.where(F.array_contains("tables", table)).select("run_id", "mark")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -59,16 +68,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
     """The newest committed run under ``root`` that holds ``table``, or None if there is none."""
-    commits_path = f"{root.rstrip('/')}/_commits"
-    if not path_exists(spark, commits_path):
-        return None
-    try:
-        commits = spark.read.schema("run_id string, tables array<string>").json(commits_path)
-        commits = commits.where(F.array_contains("tables", table))
-        row = commits.agg(F.max("run_id").alias("r")).collect()[0]
-    except AnalysisException:
-        return None
-    return row["r"]
+    return commits(spark, root, table).agg(F.max("run_id").alias("r")).collect()[0]["r"]
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -76,3 +76,11 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame | No
     if run is None:
         return None
     return spark.read.parquet(table_path(root, run, table))
+
+
+def require_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """As ``read_published``, but a table that was never published is an error."""
+    found = read_published(spark, root, table)
+    if found is None:
+        raise LookupError(f"{table} is not published under {root}")
+    return found

@@ -114,11 +114,14 @@ def customer_rows(silver: Silver, territories: DataFrame) -> DataFrame:
     person = silver.person.select(
         F.col("businessentity_id").alias("person_id"), "firstname", "lastname", "persontype"
     )
+    contacts = person.join(email.withColumnRenamed("businessentity_id", "person_id"), "person_id", "left").join(
+        address.withColumnRenamed("businessentity_id", "person_id"), "person_id", "left"
+    )
+    accounts = silver.customer.select("customer_id", "person_id", "territory_id")
+    # Accounts without a person stay out of the join, where they would all meet in one task.
     c = (
-        silver.customer.select("customer_id", "person_id", "territory_id")
-        .join(person, "person_id", "left")
-        .join(email.withColumnRenamed("businessentity_id", "person_id"), "person_id", "left")
-        .join(address.withColumnRenamed("businessentity_id", "person_id"), "person_id", "left")
+        accounts.where(F.col("person_id").isNotNull()).join(contacts, "person_id", "left")
+        .unionByName(accounts.where(F.col("person_id").isNull()), allowMissingColumns=True)
         .join(territories.select("territory_id", "territory_key"), "territory_id", "left")
     )
     name = F.concat(F.coalesce("firstname", F.lit("")), F.lit(" "), F.coalesce("lastname", F.lit("")))
@@ -280,12 +283,12 @@ def fact_customer_btyd_inputs(silver: Silver, customers_dim: DataFrame,
 
 
 class GoldTables:
-    """Every gold table of one first load, built lazily from one set of silver plans."""
+    """Every gold table of one first load, built lazily from one set of silver plans unless given."""
 
-    def __init__(self, silver: Silver, dims: Dimensions | None = None):
+    def __init__(self, silver: Silver | None, dims: Dimensions | None = None, facts: dict[str, DataFrame] | None = None):
         self.silver = silver
         self.dims = dims or Dimensions.first_load(silver)
-        self._memo: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = dict(facts or {})
 
     def _get(self, name, build):
         if name not in self._memo:

@@ -1,13 +1,10 @@
-"""Order revisions over time: type-2 history and batch merges of header changes."""
+"""Order revisions over time as a type-2 history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.plans.silver import ORDER_HEADER_TEXT, latest_revisions
-from cartwheel.functions import trim_spaces
-
 
 def order_status_history(header: DataFrame) -> DataFrame:
     """One row per (order, revision) with its validity interval; copies count once.
@@ -26,20 +23,3 @@ def order_status_history(header: DataFrame) -> DataFrame:
         nxt.alias("valid_to"),
         F.lead("revisionnumber").over(w).isNull().alias("is_current"),
     )
-
-
-def merge_header_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest revision per order over the held state and a batch of raw header rows.
-
-    The state keeps every order's highest revision whatever its status, so a
-    late, lower revision can never resurrect an order whose newest revision
-    is invalid. Re-applying a batch changes nothing.
-    """
-    rows = batch if state is None else state.unionByName(batch)
-    return latest_revisions(rows)
-
-
-def current_orders(state: DataFrame) -> DataFrame:
-    """The silver view of a revision state: valid statuses only, text trimmed."""
-    kept = state.filter(F.col("status").between(1, 6))
-    return kept.withColumns({c: trim_spaces(c) for c in ORDER_HEADER_TEXT})

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import commit, latest_run, new_run_id, path_exists, read_published, table_path, write_table
+from cartwheel.operators.publish import commit, latest_run, new_run_id, path_exists, read_published, require_published, table_path, write_table
 from cartwheel.operators.rules import count_rules, key_repeat_summary, orphan_rows, union_all
 from cartwheel.plans import gold as G
 from cartwheel.plans.calendar import dim_date_for
@@ -117,26 +117,24 @@ def _rule_rows(table: str, df: DataFrame, rules: list[tuple[str, Column]]) -> Da
     return counted.select(F.lit(table).alias("table_name"), "column_name", "violations")
 
 
-def silver_check_report(silver: Silver) -> DataFrame:
-    """Rows breaking each of the 18 declared check rules; a rule evaluating to null passes."""
-    raw, c = silver.raw, F.col
-    kept_ids = silver.person.select(F.col("businessentity_id").alias("business_entity_id"))
-    emails = raw["emailaddress"].join(kept_ids, "business_entity_id", "left_semi")
-    return union_all([
-        _rule_rows("person", silver.person, [
+def silver_rules() -> dict[str, list[tuple[str, Column]]]:
+    """The declared check rules of each silver table: a column's name, and what is true of rows that break its rule."""
+    c = F.col
+    return {
+        "person": [
             ("persontype", ~person_type_kept(c("persontype"))),
             ("emailpromotion", ~c("emailpromotion").between(0, 2)),
-        ]),
-        _rule_rows("specialoffer", raw["specialoffer"], [
+        ],
+        "specialoffer": [
             ("discountpct", ~c("discountpct").between(0, 1)),
             ("enddate", c("enddate") < c("startdate")),
-        ]),
-        _rule_rows("product", raw["product"], [
+        ],
+        "product": [
             ("standardcost", c("standardcost") < 0),
             ("listprice", c("listprice") < 0),
             ("sellenddate", c("sellenddate") < c("sellstartdate")),
-        ]),
-        _rule_rows("salesorderheader", raw["salesorderheader"], [
+        ],
+        "order_header": [
             ("status", ~c("status").between(1, 6)),
             ("subtotal", c("subtotal") < 0),
             ("taxamt", c("taxamt") < 0),
@@ -144,14 +142,23 @@ def silver_check_report(silver: Silver) -> DataFrame:
             ("totaldue", c("totaldue") < 0),
             ("duedate", c("duedate") < c("orderdate")),
             ("shipdate", c("shipdate") < c("orderdate")),
-        ]),
-        _rule_rows("salesorderdetail", raw["salesorderdetail"], [
+        ],
+        "order_detail": [
             ("orderqty", c("orderqty") <= 0),
             ("unitprice", c("unitprice") < 0),
             ("unitpricediscount", (c("unitpricediscount") < 0) | (c("unitpricediscount") >= 1)),
-        ]),
-        _rule_rows("emailaddress", emails, [("emailaddress", ~c("emailaddress").contains("@"))]),
-    ])
+        ],
+        "emailaddress": [("emailaddress", ~c("emailaddress").contains("@"))],
+    }
+
+
+def silver_check_report(silver: Silver) -> DataFrame:
+    """Rows breaking each of the 18 declared check rules; a rule evaluating to null passes."""
+    kept_ids = silver.person.select(F.col("businessentity_id").alias("business_entity_id"))
+    inputs = {name: silver.raw[source] for name, source in SILVER_SOURCES.items()}
+    inputs["person"] = silver.person
+    inputs["emailaddress"] = silver.raw["emailaddress"].join(kept_ids, "business_entity_id", "left_semi")
+    return union_all([_rule_rows(SILVER_SOURCES[name], inputs[name], rules) for name, rules in silver_rules().items()])
 
 
 def silver_key_report(silver: Silver) -> DataFrame:
@@ -229,23 +236,94 @@ def gate_passes(silver: Silver) -> bool:
     return not bad
 
 
-def silver_load(silver: Silver, silver_root: str, load_ts: dt.datetime | None = None) -> tuple[DataFrame, LoadReport]:
-    """Build every silver table, gate on the check, key and foreign-key reports, then publish all or none."""
-    load_ts = load_ts or utc_now()
-    report = LoadReport(run_id=new_run_id())
-    counts = silver_counts(silver)
-    if gate_passes(silver):
-        stamp = F.lit(load_ts).cast("timestamp_ntz")
-        for name, df in silver.tables().items():
-            start = time.monotonic()
-            report.rows[name] = write_table(df.withColumn("dwh_load_date", stamp),
-                                            table_path(silver_root, report.run_id, name))
-            report.seconds[name] = time.monotonic() - start
-        commit(silver.spark, silver_root, report.run_id, list(report.rows))
-        report.published = True
+def _silver_key(name: str) -> list[str]:
+    return [k.replace("business_entity_id", "businessentity_id") for k in PRIMARY_KEYS[SILVER_SOURCES[name]]]
+
+
+def silver_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, rules): every silver row that breaks check or foreign-key rules, with all that it breaks."""
+    checks, found = silver_rules(), []
+    for name, df in tables.items():
+        broken = [F.when(rule, F.lit(column)) for column, rule in checks.get(name, [])]
+        links = [(column, parent, key) for child, column, parent, key in SILVER_FOREIGN_KEYS if child == name]
+        for i, (column, parent, key) in enumerate(links):
+            known = tables[parent].select(F.col(key).alias(f"_parent{i}")).distinct()
+            df = df.join(known, F.col(column) == F.col(f"_parent{i}"), "left")
+            lost = F.col(column).isNotNull() & F.col(f"_parent{i}").isNull()
+            broken.append(F.when(lost, F.lit(f"{column} not in {parent}")))
+        if broken:
+            found.append(df.select(
+                F.lit(name).alias("table_name"),
+                F.to_json(F.struct(*_silver_key(name))).alias("row_key"),
+                F.array_compact(F.array(*broken)).alias("rules"),
+            ).where(F.size("rules") > 0))
+    return union_all(found)
+
+
+def silver_load(silver: Silver, silver_root: str, load_ts: dt.datetime | None = None,
+                strict: bool = False) -> tuple[DataFrame, LoadReport]:
+    """Write every silver table, check what was written, then publish all tables or none.
+
+    A key that a written table holds more than once stops the load. Rows that
+    break a check or foreign-key rule are published, and listed in the table
+    ``violations``. With ``strict``, any such row, and any repeated key or
+    broken rule in the rows the load received, stops it too.
+    """
+    spark, report = silver.spark, LoadReport(run_id=new_run_id())
+    stamp = F.lit(load_ts or utc_now()).cast("timestamp_ntz")
+    written = {}
+    for name, df in silver.tables().items():
+        start, path = time.monotonic(), table_path(silver_root, report.run_id, name)
+        report.rows[name] = write_table(df.withColumn("dwh_load_date", stamp), path)
+        written[name] = spark.read.parquet(path)
+        report.seconds[name] = time.monotonic() - start
+        log.info("silver %s: %d rows in %.2fs", name, report.rows[name], report.seconds[name])
+    path = table_path(silver_root, report.run_id, "violations")
+    write_table(silver_violations(written), path)
+    flagged = {r["table_name"]: r["count"] for r in spark.read.parquet(path).groupBy("table_name").count().collect()}
+    repeats = union_all([
+        key_repeat_summary(df, _silver_key(name)).select(F.lit(name).alias("name"), "duplicate_keys")
+        for name, df in written.items()
+    ])
+    report.failures = {r["name"]: f"{r['duplicate_keys']} repeated keys" for r in repeats.where("duplicate_keys > 0").collect()}
+    if strict and not gate_passes(silver):
+        report.failures["strict"] = "the received rows break rules"
+    if report.failures:
+        log.warning("silver validation failed, nothing published: %s", report.failures)
     else:
-        log.warning("silver gate failed: nothing published")
-    return counts, report
+        commit(spark, silver_root, report.run_id, [*written, "violations"])
+        report.published = True
+    received = union_all([
+        silver.raw[source].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        for name, source in SILVER_SOURCES.items()
+    ])
+    rows = [(r["name"], r["n"], report.rows[r["name"]], flagged.get(r["name"], 0)) for r in received.collect()]
+    return spark.createDataFrame(rows, "table_name string, source_rows bigint, loaded_rows bigint, flagged_rows bigint"), report
+
+
+class PublishedExtracts(Extracts):
+    """The raw tables as last published in a bronze layer."""
+
+    def __init__(self, spark: SparkSession, bronze_root: str):
+        super().__init__(spark, bronze_root)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = require_published(self.spark, self.source_dir, name).drop("dwh_load_date")
+        return self._cache[name]
+
+
+class PublishedSilver(Silver):
+    """The silver tables as last published, in place of recipes over raw extracts."""
+
+    def __init__(self, spark: SparkSession, silver_root: str):
+        self.spark, self.root = spark, silver_root
+        self._memo = {}
+
+    def _get(self, name, build):
+        if name not in self._memo and name in SILVER_SOURCES:
+            self._memo[name] = require_published(self.spark, self.root, name).drop("dwh_load_date")
+        return super()._get(name, build)
 
 
 def expected_silver_rows(silver: Silver) -> DataFrame:
@@ -314,6 +392,8 @@ def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None
     persist and new natural keys get the next keys. Every table is written
     to this run's folder and read back before the next layer uses it, which
     cuts the lineage and means validation reads exactly what was written.
+    Sales lines without one of their keys go to ``fact_sales_quarantine``,
+    which names the missing keys.
     """
     spark = silver.spark
     load_ts = load_ts or utc_now()
@@ -348,24 +428,57 @@ def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None
     dims = G.Dimensions(written["dim_territory"], written["dim_product"], written["dim_specialoffer"],
                         written["dim_salesreason"], written["dim_customer"])
     gold = G.GoldTables(silver, dims)
+    keys = ["customer_key", "product_key", "territory_key", "specialoffer_key", "order_date_key", "due_date_key"]
     sales = gold.fact_sales.withColumns({
         "order_month": (F.col("order_date_key") / 100).cast("int"), "dwh_load_date": ts,
+        "missing_keys": F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in keys])),
     })
-    written["fact_sales"] = store("fact_sales", sales, ["order_month"])
+    complete = F.size("missing_keys") == 0
+    written["fact_sales"] = store("fact_sales", sales.where(complete).drop("missing_keys"), ["order_month"])
+    quarantined = write_table(sales.where(~complete), table_path(gold_root, report.run_id, "fact_sales_quarantine"))
     gold._memo["fact_sales"] = written["fact_sales"]
     for name in FACTS[1:]:
         written[name] = store(name, getattr(gold, name).withColumn("dwh_load_date", ts))
 
-    keys = ["customer_key", "product_key", "territory_key", "specialoffer_key", "order_date_key", "due_date_key"]
-    null_keys = written["fact_sales"].agg(
-        F.count_if(F.greatest(*[F.col(k).isNull() for k in keys])).alias("n")
-    ).select(F.lit("fact_sales NOT NULL keys").alias("rule"), "n")
-    problems = _gold_foreign_keys(written).unionByName(null_keys).filter(F.col("n") > 0).collect()
+    problems = _gold_foreign_keys(written).filter(F.col("n") > 0).collect()
     if problems:
         report.failures = {r["rule"]: f"{r['n']} rows" for r in problems}
         log.warning("gold validation failed, nothing published: %s", report.failures)
     else:
-        commit(spark, gold_root, report.run_id, list(written))
+        commit(spark, gold_root, report.run_id, [*written, "fact_sales_quarantine"])
         report.published = True
-    rows = [(name, report.rows[name]) for name in ("dim_date", *DIMENSIONS, *FACTS)]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint"), report
+    rows = [(name, report.rows[name], quarantined if name == "fact_sales" else 0) for name in written]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined_rows bigint"), report
+
+
+def published_gold_audit(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Every validation rule of the gold layer, counted over the tables as they are published.
+
+    Nothing is rebuilt, so damage done after a load shows too.
+    """
+    dims = G.Dimensions(*[require_published(spark, gold_root, name) for name in DIMENSIONS])
+    g = G.GoldTables(None, dims, {name: require_published(spark, gold_root, name) for name in FACTS})
+    reports = [
+        G.gold_null_checks(g), G.gold_orphan_checks(g), G.gold_duplicate_checks(g),
+        G.customer_analytics_checks(g.fact_customer_analytics), G.cohort_checks(g.fact_customer_cohort),
+        G.btyd_checks(g.fact_customer_btyd_inputs), G.sales_fact_checks(g.fact_sales),
+    ]
+    every = union_all([r.toDF("check_name", "violation_count") for r in reports])
+    return every.withColumn("passed", F.col("violation_count") == 0)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Load bronze, silver and gold under ``root``, each from the layer published before; rows and seconds per table.
+
+    Where a table or layer fails, the next one builds on its last good version.
+    """
+    load_ts = utc_now()
+    bronze, silver, gold = (f"{root.rstrip('/')}/{layer}" for layer in ("bronze", "silver", "gold"))
+    reports = {"bronze": bronze_full_load(spark, source_dir, bronze, load_ts=load_ts)[1]}
+    reports["silver"] = silver_load(Silver(PublishedExtracts(spark, bronze)), silver, load_ts)[1]
+    reports["gold"] = gold_load(PublishedSilver(spark, silver), gold, load_ts)[1]
+    rows = [
+        (layer, name, n, report.seconds[name])
+        for layer, report in reports.items() if report.published for name, n in report.rows.items()
+    ]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, duration_seconds double")

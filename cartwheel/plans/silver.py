@@ -85,8 +85,12 @@ def clean_order_lines(detail: DataFrame) -> DataFrame:
 
 def silver_order_detail(detail: DataFrame) -> DataFrame:
     """One valid line per id. Repeated ids are exact copies, so filtering before
-    de-duplicating gives the same rows while letting the filter reach the scan."""
-    return clean_order_lines(detail).dropDuplicates(["salesorderdetail_id"])
+    de-duplicating gives the same rows while letting the filter reach the scan.
+
+    Copies share their order too, so lines are shuffled by order alone, and
+    joins and groupings by order need no further shuffle.
+    """
+    return clean_order_lines(detail).repartition("salesorder_id").dropDuplicates(["salesorder_id", "salesorderdetail_id"])
 
 
 PRODUCT_TEXT = ["name", "productnumber", "color", "size", "sizeunitmeasurecode",

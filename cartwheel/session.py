@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic, adaptive
-# execution with skew-join splitting, and no web UI.
+# execution with skew-join splitting, stream state on disk rather than in
+# memory, removal of checkpoints no longer in use, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -15,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,39 +8,26 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import path_exists
-from cartwheel.streaming.upsert import merge_into_revision_table, read_current_orders
+from cartwheel.operators.publish import commits
+from cartwheel.streaming.upsert import CHANGES, add_changes, read_current_orders
 
 
 def high_water_mark(spark: SparkSession, state_root: str) -> dt.datetime | None:
     """The largest ``modifieddate`` recorded as applied, or None before the first batch."""
-    path = f"{state_root.rstrip('/')}/_high_water_mark"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema("mark timestamp_ntz").json(path).agg(F.max("mark")).collect()[0][0]
+    return commits(spark, state_root, CHANGES).agg(F.max("mark")).first()[0]
 
 
-def record_high_water_mark(spark: SparkSession, state_root: str, mark: dt.datetime) -> None:
-    spark.createDataFrame([(mark,)], "mark timestamp_ntz").coalesce(1).write.mode("append").json(
-        f"{state_root.rstrip('/')}/_high_water_mark"
-    )
-
-
-def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], state_root: str, buckets: int = 64) -> DataFrame:
+def apply_batches(spark: SparkSession, batches: Iterable[DataFrame], state_root: str) -> DataFrame:
     """Merge change batches in time order into the silver order-header table.
 
     Rows below the recorded high-water mark were applied by an earlier run
     and are skipped, so a restarted load resumes where it stopped. Rows at the
     mark may be new, as one day can be cut across two batches, so they are
-    merged again; applying a row twice changes nothing. The mark is
-    recorded only after a batch's buckets are written.
+    merged again; applying a row twice changes nothing. The same record
+    publishes a batch and moves the mark.
     """
-    table = f"{state_root.rstrip('/')}/revisions"
     mark = high_water_mark(spark, state_root)
     for batch in batches:
         pending = batch if mark is None else batch.filter(F.col("modifieddate") >= F.lit(mark))
-        newest = merge_into_revision_table(spark, table, pending, buckets)
-        if newest is not None:
-            record_high_water_mark(spark, state_root, newest)
-            mark = newest
-    return read_current_orders(spark, table)
+        mark = add_changes(spark, state_root, pending) or mark
+    return read_current_orders(spark, state_root)

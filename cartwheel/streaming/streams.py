@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.publish import commit, latest_run, new_run_id, table_path
 from cartwheel.plans.silver import clean_order_lines
 from cartwheel.sources.catalog import RAW_SCHEMAS_DDL
-from cartwheel.streaming.upsert import merge_into_revision_table, read_current_orders
+from cartwheel.streaming.upsert import add_changes, read_current_orders
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,16 +24,15 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 
 
 def run_order_upsert(spark: SparkSession, stream_dir: str, state_root: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep current order headers from a stream of header changes; returns the table after the run.
 
-    Every micro-batch is merged into the bucketed revision table. A batch
-    replayed after a failure merges to the same result.
+    Every micro-batch adds its new revisions to the table of changes. A batch
+    replayed after a failure adds nothing that is held already.
     """
-    table = f"{state_root.rstrip('/')}/revisions"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_revision_table(spark, table, batch, buckets)
+        add_changes(batch.sparkSession, state_root, batch)
 
     query = (
         file_stream(spark, stream_dir, "salesorderheader", max_files_per_trigger)
@@ -43,7 +42,7 @@ def run_order_upsert(spark: SparkSession, stream_dir: str, state_root: str, chec
         .start()
     )
     query.awaitTermination()
-    return read_current_orders(spark, table)
+    return read_current_orders(spark, state_root)
 
 
 def run_line_dedup(spark: SparkSession, stream_dir: str, output: str, checkpoint: str,
@@ -103,5 +102,3 @@ def run_daily_revenue(spark: SparkSession, stream_dir: str, orders: DataFrame, s
     query.awaitTermination()
     run = latest_run(spark, state_root, "daily_revenue")
     return spark.read.parquet(table_path(state_root, run, "daily_revenue"))
-
-

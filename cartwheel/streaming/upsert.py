@@ -1,60 +1,55 @@
-"""Bucketed revision table: merge batches of header changes, rewriting only touched buckets.
-
-The table is partitioned by a hash bucket of ``salesorder_id`` and by a
-generation, and keeps the highest revision of every order whatever its
-status. A batch reads the newest generation of only the buckets it
-touches, merges, and appends the merged buckets as a new generation;
-nothing is ever deleted, and readers take each bucket's newest generation.
-Merging is idempotent, so a batch applied twice changes nothing.
+"""Order revisions as a table of changes: every batch adds its new rows, readers merge.
+
+Each batch is a folder of the revisions that it brought and the table did not
+hold yet. A commit record makes it visible, so a write that was interrupted
+leaves nothing behind that readers see, and the batch can be applied again.
+Nothing stored is rewritten. Readers take the highest revision of every order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import new_run_id, path_exists
-from cartwheel.plans.history import current_orders, merge_header_batch
-
-BUCKET = "bucket"
-GENERATION = "generation"
-
+from cartwheel.operators.publish import commit, commits, new_run_id, path_exists
+from cartwheel.plans.silver import latest_revisions, silver_order_header
+from cartwheel.sources.catalog import RAW_SCHEMAS_DDL
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("salesorder_id"), F.lit(buckets)).cast("int"))
+CHANGES = "order_changes"
 
 
-def newest_generation(stored: DataFrame) -> DataFrame:
-    """Rows of each bucket's newest generation (one small aggregate over the partition columns)."""
-    newest = stored.groupBy(BUCKET).agg(F.max(GENERATION).alias(GENERATION))
-    return stored.join(newest, [BUCKET, GENERATION], "left_semi")
+def read_changes(spark: SparkSession, state_root: str) -> DataFrame:
+    """The raw header rows of all committed batches."""
+    path, schema = f"{state_root.rstrip('/')}/{CHANGES}", f"{RAW_SCHEMAS_DDL['salesorderheader']}, run_id string"
+    found = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return found.join(commits(spark, state_root, CHANGES), "run_id", "left_semi").drop("run_id")
 
 
-def merge_into_revision_table(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = 64):
-    """Merge raw header rows into the revision table.
+def add_changes(spark: SparkSession, state_root: str, batch: DataFrame) -> dt.datetime | None:
+    """Add the revisions of ``batch``, raw header rows, that are newer than those held.
 
-    Returns the newest ``modifieddate`` of the batch, or None for an empty batch.
+    Returns the newest ``modifieddate`` of the batch, which its commit record
+    holds too, or None for an empty batch. Applying a batch twice adds nothing.
     """
-    tagged = with_bucket(batch, buckets)
-    # At most ``buckets`` rows: the partitions this batch touches and its newest change time.
-    touched_rows = tagged.groupBy(BUCKET).agg(F.max("modifieddate").alias("m")).collect()
-    if not touched_rows:
+    mark = batch.agg(F.max("modifieddate")).first()[0]
+    if mark is None:
         return None
-    touched = [r[BUCKET] for r in touched_rows]
-    newest = max(r["m"] for r in touched_rows)
-    current = None
-    if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
-        current = newest_generation(stored).drop(GENERATION)
-    merged = merge_header_batch(current, tagged)
-    (
-        merged.withColumn(GENERATION, F.lit(new_run_id()))
-        .write.mode("append").partitionBy(BUCKET, GENERATION).parquet(table_path)
+    newest = latest_revisions(batch)
+    # Only ids and revisions of the orders in this batch are read from the table.
+    held = (
+        read_changes(spark, state_root).select("salesorder_id", "revisionnumber")
+        .join(batch.select("salesorder_id"), "salesorder_id", "left_semi")
+        .groupBy("salesorder_id").agg(F.max("revisionnumber").alias("held"))
     )
-    return newest
+    fresh = newest.join(held, "salesorder_id", "left").where("held is null or revisionnumber > held").drop("held")
+    run = new_run_id()
+    fresh.write.mode("errorifexists").parquet(f"{state_root.rstrip('/')}/{CHANGES}/run_id={run}")
+    commit(spark, state_root, run, [CHANGES], mark)
+    return mark
 
 
-def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The silver order headers held by a revision table."""
-    stored = spark.read.parquet(table_path)
-    return current_orders(newest_generation(stored).drop(BUCKET, GENERATION))
+def read_current_orders(spark: SparkSession, state_root: str) -> DataFrame:
+    """The silver order headers that the changes add up to."""
+    return silver_order_header(read_changes(spark, state_root))

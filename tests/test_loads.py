@@ -78,7 +78,7 @@ def test_clean_silver_publishes_and_bad_row_blocks(spark, clean_dir):
     run = latest_run(spark, root, "person")
     for row in counts.collect():
         assert spark.read.parquet(table_path(root, run, row["table_name"])).count() == row["loaded_rows"]
-    # Seed one header with an invalid status: the gate must stop the whole load.
+    # Seed one header with an invalid status: the strict gate must stop the whole load.
     bad = tempfile.mkdtemp(prefix="cartwheel-bad-")
     for name in RAW_TABLES:
         df = spark.read.parquet(os.path.join(clean_dir, f"{name}.parquet"))
@@ -87,7 +87,7 @@ def test_clean_silver_publishes_and_bad_row_blocks(spark, clean_dir):
                                                          "status": F.lit(7).cast("smallint")}))
         df.write.parquet(os.path.join(bad, f"{name}.parquet"))
     root2 = tempfile.mkdtemp(prefix="cartwheel-silver-")
-    _, report2 = loads.silver_load(Silver(Extracts(spark, bad)), root2)
+    _, report2 = loads.silver_load(Silver(Extracts(spark, bad)), root2, strict=True)
     assert not report2.published and latest_run(spark, root2, "person") is None
 
 
