@@ -12,8 +12,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.publish import latest_run, table_path
+from cartwheel.operators.publish import commit, latest_run, new_run_id, read_published, table_path, write_table
 from cartwheel.plans import loads
+from cartwheel.plans.gold import GoldTables
 from cartwheel.plans.silver import Silver, latest_revisions, person_type_kept
 from cartwheel.sources.catalog import RAW_SCHEMAS_DDL, RAW_TABLES
 from cartwheel.sources.extracts import Extracts
@@ -106,3 +107,34 @@ def test_gold_publishes_and_keeps_keys_on_reload(spark, clean_dir):
     assert sorted(first.collect()) == sorted(second.collect())
     sales = spark.read.parquet(table_path(root, run2, "fact_sales"))
     assert "order_month" in sales.columns
+
+
+def test_violations_agree_with_the_foreign_key_report(spark):
+    silver = Silver(Extracts(spark, data_dir("odd")))
+    rules = loads.silver_violations(silver.tables()).select("table_name", F.explode("rules").alias("rule")).groupBy("table_name", "rule").count()
+    found = {(r["table_name"], r["rule"]): r["count"] for r in rules.where("rule like '% not in %'").collect()}
+    wanted = {
+        (r["child_table"], f"{r['fk_column']} not in {r['parent_table']}"): r["orphan_rows"]
+        for r in loads.silver_fk_report(silver).collect() if r["orphan_rows"]
+    }
+    assert found == wanted
+
+
+def test_refresh_keeps_keys_and_audit_sees_later_damage(spark, tmp_path):
+    root, source = str(tmp_path), data_dir("sf0.001")
+    first = loads.warehouse_refresh(spark, source, root).drop("duration_seconds").collect()
+    keys = read_published(spark, f"{root}/gold", "dim_customer").select("customer_id", "customer_key").collect()
+    assert loads.warehouse_refresh(spark, source, root).drop("duration_seconds").collect() == first
+    gold = f"{root}/gold"
+    again = read_published(spark, gold, "dim_customer")
+    assert sorted(again.select("customer_id", "customer_key").collect()) == sorted(keys)
+    # Every sales line is either published or in quarantine.
+    lines = sum(read_published(spark, gold, name).count() for name in ("fact_sales", "fact_sales_quarantine"))
+    assert lines == GoldTables(Silver(Extracts(spark, source))).fact_sales.count()
+    before = {r["check_name"]: r["violation_count"] for r in loads.published_gold_audit(spark, gold).collect()}
+    assert len(before) == 62 and before["dim_customer - duplicate customer_id"] == 0
+    run = new_run_id()
+    write_table(again.unionByName(again.limit(3)), table_path(gold, run, "dim_customer"))
+    commit(spark, gold, run, ["dim_customer"])
+    after = {r["check_name"]: r["violation_count"] for r in loads.published_gold_audit(spark, gold).collect()}
+    assert after == before | {"dim_customer - duplicate customer_id": 3}
