@@ -242,6 +242,18 @@ def _possible(n: np.ndarray, bits: np.ndarray, other_n: np.ndarray, other_bits:
     return np.minimum(np.minimum(n, other_n), (n + other_n - differ) // 2) >= needed_overlap(n, other_n)
 
 
+def _pair_possible(n: int, bits: bytes, other_n: int, other_bits: bytes) -> bool:
+    """As ``_possible`` for a single pair, where plain integers are faster than arrays."""
+    width, folded = 8 * min(len(bits), len(other_bits)), 0
+    for raw in (bits, other_bits):
+        number, size = int.from_bytes(raw, "little"), 8 * len(raw)
+        while size > width:
+            size //= 2
+            number = (number >> size) ^ (number & ((1 << size) - 1))
+        folded ^= number
+    return min(n, other_n, (n + other_n - folded.bit_count()) // 2) >= needed_overlap(n, other_n)
+
+
 def _by_length(raw: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(rows, their parity bits) for each length that occurs."""
     lengths = np.array([len(x) for x in raw])
@@ -317,7 +329,7 @@ def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) ->
                 if len(few_rows) <= _FEW:
                     for other, label, size, rest, bits in few_rows:
                         if label != component and min(n - at, rest) >= needed_overlap(n, size):
-                            if _possible(n, np.frombuffer(parity, np.uint64), size, np.frombuffer(bits, np.uint64)):
+                            if _pair_possible(n, parity, size, bits):
                                 found[min(name, other), max(name, other)] = None
                     continue
                 if not known:

@@ -60,6 +60,17 @@ def test_near_duplicate_groups(docs, rows):
     assert kept.count() == len(set(group))
 
 
+def test_parity_bits_never_rule_out_similar_sets():
+    rng = np.random.default_rng(6)
+    for size, changed in ((40, 2), (900, 90), (1020, 20), (3000, 300), (3000, 900)):
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 2**63, changed + 9, dtype=np.uint64)])
+        shared, bits = size - changed, [ngram_join._parity(x) for x in (a, b)]
+        single = ngram_join._pair_possible(len(a), bits[0], len(b), bits[1])
+        assert single == bool(ngram_join._possible(len(a), np.frombuffer(bits[0], np.uint64), len(b), np.frombuffer(bits[1], np.uint64)))
+        assert single or shared < ngram_join.needed_overlap(len(a), len(b))
+
+
 def test_benchmark_items_are_found(spark, docs, rows):
     items = [(1, rows[3][1][:200]), (2, " ".join(rows[5][1].split()[4000:4030])), (3, _text(random.Random(9), 30)), (4, None), (5, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
