@@ -9,11 +9,15 @@ from cartwheel.llm.stages import stored
 
 
 def _stars(links: DataFrame) -> DataFrame:
-    """One round: link every node's larger neighbours, then its smaller ones, to the smallest it knows."""
+    """One round: link every node's larger neighbours, then its smaller ones, to the smallest it knows.
+
+    The smallest neighbours are stored before they are joined: Spark splits a
+    node with very many links only where both sides come straight from a shuffle.
+    """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
-    least = large.groupBy("a").agg(F.min("b").alias("to"))
+    least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
+    large = stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct())
+    least = stored(large.groupBy("a").agg(F.min("b").alias("to")))
     small = large.join(least, "a").where("b != to").select(F.col("b").alias("a"), F.col("to").alias("b"))
     return small.unionByName(least.select("a", F.col("to").alias("b"))).distinct()
 

@@ -27,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -108,7 +108,7 @@ def _described(rows: DataFrame, id_field: StructField) -> tuple[DataFrame, np.nd
 
 
 def _meetings(rows: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(gram, name, at, held): sets that share an early shingle, its place in each, and how many rows hold it."""
+    """(gram, name, at, held): sets that share an early shingle, its place in each, and how many sets hold it."""
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +121,12 @@ def _meetings(rows: DataFrame, levels: np.ndarray) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([pa.array(names), lists], ["name", "grams"])
 
-    every = rows.select("text").mapInArrow(early, "name long, grams array<long>").select(F.posexplode("grams").alias("at", "gram"), "name")
-    same = Window.partitionBy("gram")
-    every = every.withColumns({"low": F.min("name").over(same), "high": F.max("name").over(same), "held": F.count("name").over(same)})
-    return stored(every.where("low != high").select("gram", "name", "at", "held").distinct())
+    # Equal sets count once from here on. A shingle of very many sets is counted before the shuffle
+    # and then met in a plain join, which Spark splits where one key holds much.
+    sets = rows.select("text").mapInArrow(early, "name long, grams array<long>").groupBy("name").agg(F.first("grams").alias("grams"))
+    every = stored(sets).select("name", F.posexplode("grams").alias("at", "gram"))
+    shared = stored(every.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where("held > 1"))
+    return stored(every.join(shared, "gram").select("gram", "name", "at", "held"))
 
 
 class GramTrie:
@@ -269,7 +271,7 @@ def _star_pairs(meetings: DataFrame, sets: DataFrame) -> DataFrame:
     than they share with one another. So it meets the most sets.
     """
     central = meetings.groupBy("name").agg(F.sum("held").alias("met"))
-    best = meetings.join(central, "name").groupBy("gram").agg(F.max(F.struct("met", "name"))["name"].alias("a"))
+    best = stored(meetings.join(central, "name").groupBy("gram").agg(F.max(F.struct("met", "name"))["name"].alias("a")))
     pairs = meetings.join(best, "gram").select("a", F.col("name").alias("b")).where("a != b").distinct()
     known = sets.select("name", "n", "parity")
     both = pairs.join(known.withColumnsRenamed({"name": "a", "n": "n1", "parity": "p1"}), "a")
@@ -304,6 +306,7 @@ def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) ->
         .where("groups > 1")
         .select("gram", F.col("top.component").alias("top"), (F.col("all") - F.col("top.size")).alias("few"), "all")
     )
+    largest = stored(largest)
     # Blocks: so many of the sets outside the largest group, against so many of all sets that share the shingle.
     members = labelled.join(largest, "gram").withColumns(
         {"blocks": F.ceil(F.col("few") / _STREAM).cast("int"), "tasks": F.ceil(F.col("all") / (4 * _STREAM)).cast("int")}
@@ -372,7 +375,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         groups = connected_components(links.unionByName(more))
     named = described.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     named = named.select("id", "row_key", "n", "component")
-    least = named.where("n > 0").groupBy("component").agg(F.min("id").alias("least"))
+    least = stored(named.where("n > 0").groupBy("component").agg(F.min("id").alias("least")))
     return named.join(least, "component", "left").select(
         F.col("id").alias(doc_id), "row_key", F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")
     )
