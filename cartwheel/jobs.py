@@ -9,10 +9,14 @@ loads) put their output under the session's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.publish import commit, new_run_id, table_path, write_table
-from cartwheel.plans import basket, btyd, calendar, cohorts, customers, discovery, gold, history, loads, orders, profiling, sales
+from cartwheel.operators.ranking import materialize
+from cartwheel.plans import (
+    basket, btyd, calendar, cohorts, cube, customers, discovery, gold, history, loads, orders, profiling, propensity, sales,
+    segment_history,
+)
 from cartwheel.plans.calendar import dim_date_for
 from cartwheel.plans.silver import Silver
 from cartwheel.session import work_dir
@@ -470,21 +474,44 @@ def approx_column_cardinality(spark, source_dir):
     return discovery.approx_column_cardinality(_raw(spark, source_dir))
 
 
+def source_value_profile(spark, source_dir):
+    return discovery.value_profile(_raw(spark, source_dir).items())
+
+
 # Models, baskets and history --------------------------------------------------------------------
 
 def gamma_gamma_spend(spark, source_dir):
     return btyd.gamma_gamma_spend(silver_of(spark, source_dir))
 
 
+def _published(spark, root: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Write ``tables`` to the gold layer as one committed run and return them as read back."""
+    run = new_run_id()
+    for name, df in tables.items():
+        write_table(df, table_path(root, run, name))
+    commit(spark, root, run, list(tables))
+    return [spark.read.parquet(table_path(root, run, name)) for name in tables]
+
+
 def customer_lifetime_value_forecast(spark, source_dir, gold_root: str | None = None):
-    """Forecast per customer, written back to the gold layer as a new committed run and returned as read back."""
+    """Forecast per customer, written back to the gold layer."""
     forecast = btyd.customer_lifetime_value_forecast(silver_of(spark, source_dir))
-    root = gold_root or output_root(spark, "gold")
-    run = new_run_id()
-    path = table_path(root, run, "fact_customer_value_forecast")
-    write_table(forecast, path)
-    commit(spark, root, run, ["fact_customer_value_forecast"])
-    return spark.read.parquet(path)
+    return _published(spark, gold_root or output_root(spark, "gold"), {"fact_customer_value_forecast": forecast})[0]
+
+
+def purchase_propensity(spark, source_dir, gold_root: str | None = None):
+    """Chance of a purchase per customer, written to the gold layer beside a report of how well the scores rank."""
+    scores = materialize(propensity.purchase_propensity(silver_of(spark, source_dir)))
+    tables = {"fact_purchase_propensity": scores, "purchase_propensity_report": propensity.ranking_report(scores)}
+    return _published(spark, gold_root or output_root(spark, "gold"), tables)[0]
+
+
+def customer_segment_history(spark, source_dir):
+    return segment_history.customer_segment_history(silver_of(spark, source_dir))
+
+
+def sales_kpi_cube(spark, source_dir):
+    return cube.sales_kpi_cube(silver_of(spark, source_dir))
 
 
 def churn_risk_scores(spark, source_dir):

@@ -234,9 +234,10 @@ def bgnbd_fit(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
 def _conditional_expected(pdf, t: float):
     """Equation 10 of the BG/NBD paper, vectorised over a pandas batch.
 
-    The hypergeometric term uses Euler's transformation,
+    By Euler's transformation the hypergeometric term has two forms,
     (1 − z)^(r + x) · 2F1(r + x, b + x; c; z) = (1 − z)^(a − 1) · 2F1(a + b − 1 − r, a − 1; c; z)
-    with c = a + b + x − 1, whose series terms do not grow with x.
+    with c = a + b + x − 1. The terms of the first series grow with x, those of
+    the second with a, so each customer gets the one with the smaller exponent.
     """
     x = pdf["x"].to_numpy(dtype=float)
     tx = pdf["tx"].to_numpy(dtype=float)
@@ -244,7 +245,8 @@ def _conditional_expected(pdf, t: float):
     r, alpha, a, b = (pdf[k].to_numpy(dtype=float) for k in ("r", "alpha", "a", "b"))
     z = t / (alpha + T + t)
     c = a + b + x - 1
-    p1, p2 = a + b - 1 - r, a - 1
+    plain = r + x < a - 1
+    p1, p2 = np.where(plain, r + x, a + b - 1 - r), np.where(plain, b + x, a - 1)
     term = np.ones_like(z)
     total = np.ones_like(z)
     for n in range(20000):
@@ -254,7 +256,7 @@ def _conditional_expected(pdf, t: float):
             break
     else:
         raise ArithmeticError("the series for expected purchases did not converge")
-    head = (a + b + x - 1) / (a - 1) * (1 - np.power(1 - z, a - 1) * total)
+    head = (a + b + x - 1) / (a - 1) * (1 - np.power(1 - z, np.where(plain, r + x, a - 1)) * total)
     odds = np.where(x > 0, a / np.maximum(b + x - 1, 1e-300) * np.power((alpha + T) / (alpha + tx), r + x), 0.0)
     return np.maximum(head / (1 + odds), 0.0)
 

@@ -8,9 +8,11 @@ the small per-table results.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from cartwheel.operators.rules import union_all
 from cartwheel.sources.catalog import FOREIGN_KEYS, PRIMARY_KEYS, RAW_TABLES, TABLE_DESCRIPTIONS
@@ -203,6 +205,40 @@ def column_profile(raw: Extracts) -> DataFrame:
     return union_all(frames).withColumn("has_nulls", F.col("null_count") > 0)
 
 
+def value_profile(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Ranges of the numbers and blanks of the texts in every table, one aggregate for each table.
+
+    Integer and decimal columns have least, greatest and mean value, zeros and
+    negatives; text columns have values with a space at either end and values
+    of nothing but spaces. Columns of other types give no row.
+    """
+    frames = []
+    for name, df in tables:
+        sums, rows = [], []
+        for i, f in enumerate(df.schema.fields):
+            number, c = isinstance(f.dataType, (IntegralType, DecimalType)), F.col(f"`{f.name}`")
+            if not number and not isinstance(f.dataType, StringType):
+                continue
+            exact = c if number else F.lit(None)
+            whole = c.cast("decimal(19,0)") if isinstance(f.dataType, IntegralType) else exact.cast("decimal(38,6)")
+            held = {
+                "value_count": F.count(c),
+                "min_value": F.min(exact).cast("decimal(38,6)"),
+                "max_value": F.max(exact).cast("decimal(38,6)"),
+                "mean_value": F.sum(whole).cast("double") / F.nullif(F.count(c), F.lit(0)),
+                "zero_count": F.count_if(c == 0) if number else F.lit(None).cast("bigint"),
+                "negative_count": F.count_if(c < 0) if number else F.lit(None).cast("bigint"),
+                "padded_count": F.lit(None).cast("bigint") if number else F.count_if(c.startswith(" ") | c.endswith(" ")),
+                "blank_count": F.lit(None).cast("bigint") if number else F.count_if(F.trim(c) == ""),
+            }
+            sums.append(F.struct(*[v.alias(k) for k, v in held.items()]).alias(f"_{i}"))
+            names = F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name")
+            rows.append(F.struct(*names, *[F.col(f"_{i}.{k}").alias(k) for k in held]))
+        if rows:
+            frames.append(df.agg(*sums).select(F.inline(F.array(*rows))))
+    return union_all(frames)
+
+
 def approx_column_cardinality(raw: Extracts, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values for every column.
 
