@@ -79,6 +79,25 @@ def global_rank(
     return ranked.drop(_PID, _POS, _OFF, _TOTAL)
 
 
+def total_before(df: DataFrame, order_by: list[Column | str], value: str, total_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``total_col``: the sum of ``value`` over all rows that come earlier in ``order_by`` order.
+
+    As in ``global_rank``, ``order_by`` must give a total order and no task
+    holds more than its share of it.
+    """
+    work_dir(df.sparkSession)
+    tagged = (
+        df.repartitionByRange(_partitions(df, num_partitions), *order_by)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(_PID).agg(F.sum(value).alias("_n")).select(_PID, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFF))
+    within = Window.partitionBy(_PID).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn(_POS, F.coalesce(F.sum(value).over(within), F.lit(0))).join(F.broadcast(offsets), _PID)
+    return summed.withColumn(total_col, F.col(_OFF) + F.col(_POS)).drop(_PID, _POS, _OFF)
+
+
 def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
     """Equal-count tile (1..tiles) holding ``rank`` among ``total`` rows.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import date_key, discount_amount, round_half_up
 from cartwheel.operators.keys import assign_keys, scd1_merge
-from cartwheel.operators.ranking import global_rank
+from cartwheel.operators.ranking import materialize, total_before
 from cartwheel.operators.rules import count_rules, orphan_rows, union_all
 from cartwheel.plans import btyd, customers
 from cartwheel.plans.cohorts import fact_customer_cohort
@@ -170,7 +170,9 @@ def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
 
     Customer and territory keys are looked up once per order, before the
     orders meet their lines, so the line-level join is a single join on the
-    order id; product and offer lookups are small dimension joins.
+    order id; product and offer lookups are small dimension joins. Sales keys
+    number the lines by order and line id: only the orders' line counts are
+    ranked over all tasks, and lines are numbered within their order.
     """
     orders = (
         silver.order_header.select(
@@ -181,15 +183,23 @@ def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
         .join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left")
         .join(dims.territory.select("territory_id", "territory_key"), "territory_id", "left")
     )
+    sizes = (
+        silver.order_detail.groupBy("salesorder_id").agg(F.count(F.lit(1)).alias("lines"))
+        .join(silver.order_header.select("salesorder_id"), "salesorder_id")
+    )
+    starts = total_before(sizes, [F.col("salesorder_id")], "lines", "lines_before").drop("lines")
+    in_order = Window.partitionBy("salesorder_id").orderBy("salesorderdetail_id")
     lines = (
         silver.order_detail.select("salesorder_id", "salesorderdetail_id", "product_id", "specialoffer_id",
                                    "orderqty", "unitprice", "unitpricediscount", "linetotal")
-        .join(orders, "salesorder_id")
+        .withColumn("line_number", F.row_number().over(in_order))
+        .join(orders.join(starts, "salesorder_id"), "salesorder_id")
         .join(dims.product.select("product_id", "product_key", "standard_cost"), "product_id", "left")
         .join(dims.specialoffer.select("specialoffer_id", "specialoffer_key"), "specialoffer_id", "left")
     )
     cost = F.col("orderqty") * F.coalesce(F.col("standard_cost"), F.lit(0))
-    rows = lines.select(
+    return lines.select(
+        (F.col("lines_before") + F.col("line_number")).alias("sales_key"),
         "salesorder_id",
         "salesorderdetail_id",
         date_key("orderdate").alias("order_date_key"),
@@ -217,8 +227,6 @@ def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
         F.col("onlineorderflag").alias("is_online_order"),
         F.col("status").alias("order_status"),
     )
-    keyed = global_rank(rows, [F.col("salesorder_id").asc(), F.col("salesorderdetail_id").asc()], "sales_key")
-    return keyed.select("sales_key", *rows.columns)
 
 
 def fact_salesreason(silver: Silver, sales: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -297,7 +305,7 @@ class GoldTables:
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: fact_sales(self.silver, self.dims))
+        return self._get("fact_sales", lambda: materialize(fact_sales(self.silver, self.dims)))
 
     @property
     def fact_salesreason(self) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ranking import equal_count_tiles, global_rank
+from cartwheel.operators.ranking import equal_count_tiles, global_rank, total_before
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 7, 11, 23, 60])
@@ -42,3 +42,13 @@ def test_total_column_any_name(spark):
     df = spark.createDataFrame([(i,) for i in range(7)], "id long")
     out = global_rank(df, ["id"], "_rank", total_col="_total", num_partitions=3).collect()
     assert {r["_total"] for r in out} == {7} and sorted(r["_rank"] for r in out) == list(range(1, 8))
+
+
+def test_total_before_sums_all_earlier_rows(spark):
+    df = spark.range(500).select((F.col("id") * 7 % 500).alias("k"), (F.col("id") % 4).alias("v"))
+    rows = sorted(total_before(df, [F.col("k")], "v", "before", num_partitions=6).collect())
+    so_far = 0
+    for r in rows:
+        assert r["before"] == so_far
+        so_far += r["v"]
+    assert len(rows) == 500
