@@ -26,6 +26,8 @@ from cartwheel.llm.words import text_slices
 REACH = 24
 #: Shorter runs of repeated chunks stay. With the parts of chunks at its ends, a run of this length is about 30 words.
 MIN_RUN_BYTES = 96
+#: A longer stretch without white space is no word but unspaced writing, a link or encoded data.
+WORD_BYTES = 48
 
 _GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -55,13 +57,22 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
 
 def _trimmed(data: np.ndarray, start: int, end: int) -> tuple[int, int]:
-    """The run without the parts of words at its ends."""
+    """The run without the parts of words at its ends, or of characters where no white space is near."""
     if start > 0:
-        blank = np.flatnonzero(_SPACES[data[start:end]])
-        start = start + int(blank[0]) if len(blank) else end
-    if end < len(data) and start < end:
-        blank = np.flatnonzero(_SPACES[data[start:end]])
-        end = start + int(blank[-1])
+        blank = np.flatnonzero(_SPACES[data[start : min(end, start + WORD_BYTES)]])
+        if len(blank):
+            start += int(blank[0])
+        else:
+            while start < end and data[start] & 0xC0 == 0x80:
+                start += 1
+    if end < len(data):
+        near = max(start, end - WORD_BYTES)
+        blank = np.flatnonzero(_SPACES[data[near:end]])
+        if len(blank):
+            end = near + int(blank[-1])
+        else:
+            while start < end and data[end] & 0xC0 == 0x80:
+                end -= 1
     return start, end
 
 

@@ -97,6 +97,30 @@ def test_repeated_passages_are_cut_once(spark):
             assert found[i]["text"] == text and found[i]["removed_bytes"] == 0
 
 
+def test_repeated_passages_without_blanks_are_cut(spark):
+    """Made-up unspaced writing and encoded data, shared at the beginning, in the middle and around one line break."""
+    rng = random.Random(12)
+
+    def unspaced(n: int) -> str:
+        return "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+
+    code = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(600))
+    shared = [unspaced(200), unspaced(200), f"{unspaced(100)}\n{unspaced(100)}", code]
+    texts = []
+    for doc in (0, 10):
+        texts += [(doc, shared[0] + unspaced(150)), (doc + 1, unspaced(150) + shared[1] + unspaced(150))]
+        texts += [(doc + 2, unspaced(150) + shared[2] + unspaced(150)), (doc + 3, code + unspaced(150))]
+    found = {r["doc_id"]: r for r in chunk_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, text in texts:
+        left, removed = found[i]["text"], found[i]["removed_bytes"]
+        assert removed == len(text.encode()) - len(left.encode())
+        if i < 10:
+            assert left == text
+        else:
+            assert 0.6 * len(shared[i - 10].encode()) < removed <= len(shared[i - 10].encode())
+            assert left.endswith(text[-150:]) and (i in (10, 13) or left.startswith(text[:150]))
+
+
 def test_packing_holds_every_token(spark, docs, rows):
     ranks = tokens.read_ranks()
     placed = packing.pack_documents(docs, ranks)
