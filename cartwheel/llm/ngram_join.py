@@ -27,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -353,18 +353,10 @@ def _bridging_pairs(meetings: DataFrame, sets: DataFrame, groups: DataFrame) ->
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, row_key, n_shingles, component_id) for every row of ``docs``.
-
-    Two documents are linked if they share 80 % of all their distinct
-    five-word shingles; ``component_id`` is the smallest id that links lead
-    to. A text of one to four words is one shingle; texts without words have
-    none and stay alone, as do null texts. Repeated rows are in one group. A
-    null id counts as larger than all others. ``row_key`` is a hash of id and
-    text.
-    """
+def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(id, row_key, n, component) for every row of ``docs``; without words there is no component."""
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(doc_id), body, F.lit(3)).alias("row_key"), body.alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), _row_key(doc_id, text).alias("row_key"), body.alias("text"))
     described, levels = _described(rows, docs.schema[doc_id])
     sets = stored(described.where("n > 0").groupBy("name").agg(F.first("n").alias("n"), F.first("parity").alias("parity"), F.min("row_key").alias("row_key")))
     meetings = _meetings(rows, levels)
@@ -374,7 +366,24 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     named = described.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-    named = named.select("id", "row_key", "n", "component")
+    return named.select("id", "row_key", "n", "component")
+
+
+def _row_key(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id), F.coalesce(F.col(text), F.lit("")), F.lit(3))
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, row_key, n_shingles, component_id) for every row of ``docs``.
+
+    Two documents are linked if they share 80 % of all their distinct
+    five-word shingles; ``component_id`` is the smallest id that links lead
+    to. A text of one to four words is one shingle; texts without words have
+    none and stay alone, as do null texts. Repeated rows are in one group. A
+    null id counts as larger than all others. ``row_key`` is a hash of id and
+    text.
+    """
+    named = _components(docs, doc_id, text)
     least = stored(named.where("n > 0").groupBy("component").agg(F.min("id").alias("least")))
     return named.join(least, "component", "left").select(
         F.col("id").alias(doc_id), "row_key", F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")
@@ -382,10 +391,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, and all columns as they are."""
-    groups = near_duplicate_groups(docs, doc_id, text)
-    alone = F.when(F.col("n_shingles") == 0, F.col("row_key"))
-    kept = groups.groupBy("component_id", alone.alias("_alone")).agg(F.min(F.struct(F.col(doc_id).isNull(), doc_id, "row_key")).alias("first"))
-    key = F.xxhash64(F.col(doc_id), F.coalesce(F.col(text), F.lit("")), F.lit(3))
-    kept = kept.select(F.col("first.row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", key).join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    """``docs`` with the document of the smallest id of each group, and all columns as they are.
+
+    Ids only choose who stays: unrelated texts all stay, also with null or equal ids.
+    """
+    alone = F.when(F.col("n") == 0, F.col("row_key"))
+    kept = _components(docs, doc_id, text).groupBy("component", alone.alias("alone"))
+    kept = kept.agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key"))
+    return docs.withColumn("_row_key", _row_key(doc_id, text)).join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

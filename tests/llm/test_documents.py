@@ -60,6 +60,15 @@ def test_near_duplicate_groups(docs, rows):
     assert kept.count() == len(set(group))
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(7)
+    texts = [_text(rng, 40) for _ in range(9)]
+    rows = [(None, x) for x in texts[:5]] + [(7, x) for x in texts[5:8]] + [(8, texts[8]), (None, texts[8]), (9, texts[0]), (None, texts[1]), (None, ""), (7, None)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(9, texts[0]), *((None, x) for x in texts[1:5]), *((7, x) for x in texts[5:8]), (8, texts[8]), (None, ""), (7, None)]
+    assert Counter(map(tuple, kept)) == Counter(wanted)
+
+
 def test_parity_bits_never_rule_out_similar_sets():
     rng = np.random.default_rng(6)
     for size, changed in ((40, 2), (900, 90), (1020, 20), (3000, 300), (3000, 900)):
