@@ -11,6 +11,8 @@ import tiktoken
 #: How the vocabulary splits texts before merging: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Text that the vocabulary takes as one token, wherever it stands.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Words whose ids a worker remembers before it starts anew; about 150 MB.
 REMEMBERED = 600_000
 
@@ -35,7 +37,7 @@ class Encoder(dict):
     def __init__(self, ranks: bytes):
         super().__init__()
         table = {base64.b64decode(x): int(y) for x, y in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -46,7 +48,7 @@ class Encoder(dict):
         return ids
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
+        return array("I", self._encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
 
     def ids(self, text: str) -> bytes:
         first, blank, rest = text.partition(" ")

@@ -165,9 +165,8 @@ def test_token_ids_equal_the_tokenizers_library(rows):
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     encode = tokens.encoder(tokens.read_ranks()).ids
-    for text in [*(r[1] for r in rows if r[1]), " a  b ", "it's <|endoftext|> 12 x", "a\n b \n", "x \u3000y"]:
+    for text in [*(r[1] for r in rows if r[1]), " a  b ", "it's <|endoftext|> 12 x", "a\n<|endoftext|>b  <|endoftext|><|endoftext|>", "<|endoftext|", "a\n b \n", "x \u3000y"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids
 
 
