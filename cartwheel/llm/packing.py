@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -99,9 +99,15 @@ class Bins:
                 return True
         others = self.pool[targets[self.bin_of[self.pool]]]
         sizes, room = self.lengths[others], self.free[self.bin_of[others]]
-        # Short pieces fill gaps better, so a few of the longest of a crowded sequence do for pairs.
-        for given in [(i,) for i in own] + list(combinations(own[:8], 2)):
-            size = int(self.lengths[list(given)].sum())
+        # takes[s]: somewhere a shorter piece can make way for pieces of s tokens.
+        ends = (np.bincount(x + 1, minlength=self.capacity + 2) for x in (sizes, sizes + room))
+        takes = np.cumsum(next(ends) - next(ends)) > 0
+        # Short pieces fill gaps better, so pairs of the longest come first. Two pieces of each length give all sums.
+        several = [i for at, i in enumerate(own) if at < 2 or self.lengths[i] != self.lengths[own[at - 2]]]
+        for given in chain(((i,) for i in own), combinations(own[:8], 2), combinations(several, 2)):
+            size = sum(int(self.lengths[i]) for i in given)
+            if not takes[size]:
+                continue
             gain = np.where((sizes < size) & (sizes + room >= size), size - sizes, 0)
             if len(gain) and gain.max() > 0:
                 taken = others[gain.argmax()]

@@ -159,6 +159,14 @@ def test_local_search_never_needs_more_sequences():
     assert np.bincount(number, lengths).max() <= 1024
 
 
+def test_exchange_tries_every_pair_of_a_crowded_sequence():
+    bins = packing.Bins(np.array([7] * 8 + [3, 3, 4, 94]), 100)
+    bins.bin_of, bins.free, bins.pool = np.array([0] * 10 + [1, 1]), np.array([38, 2]), np.arange(12)
+    # Only the two shortest pieces together can take the place of the piece of four.
+    assert bins._exchange(0)
+    assert bins.free.tolist() == [40, 0]
+
+
 def test_token_ids_equal_the_tokenizers_library(rows):
     import os
 
