@@ -4,12 +4,14 @@ Every vector is scaled to length one, rotated at random and kept as the signs
 of its components, one bit each, with one correction number: its inner product
 with the vector that the signs stand for. From these follows an estimate of
 the cosine to any query, with a bound of its error. Only vectors whose bound
-reaches a query's fifth best so far are compared exactly.
+reaches a query's fifth best so far are compared exactly. Vectors are compared
+with those of their own length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ _INDEX = "id long, at long, vector array<double>, code binary, correction double
 _HITS = "query_at long, query_id long, vec_id long, at long, score double"
 
 
+@lru_cache(maxsize=16)
 def rotation(dimensions: int) -> np.ndarray:
     """The same random rotation on every machine."""
     return np.linalg.qr(np.random.default_rng(11).normal(size=(dimensions, dimensions)))[0]
@@ -64,7 +67,7 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     """Codes and correction numbers for every vector that can be compared.
 
     Vectors that are null, zero or hold a null or non-finite component take no
-    part, nor do those whose length is not the most common one.
+    part. Vectors of several lengths may be mixed.
     """
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("id"),
@@ -75,17 +78,23 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    usual = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    d = usual["d"] if usual else 1
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(d)
-        for batch in batches:
-            codes, correction = encode(_matrix(batch["vector"], d), turn)
-            columns = [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(correction)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "vector", "code", "correction"])
+        for whole in batches:
+            for d, batch in _by_length(whole):
+                codes, correction = encode(_matrix(batch["vector"], d), rotation(d))
+                columns = [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(correction)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "at", "vector", "code", "correction"])
 
-    return stored(rows.where(F.size("vector") == d).mapInArrow(add_codes, _INDEX))
+    return stored(rows.mapInArrow(add_codes, _INDEX))
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(length, rows) for each length of vectors in ``batch``."""
+    lengths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+    found = np.unique(lengths).tolist()
+    for d in found:
+        yield d, batch if len(found) == 1 else batch.filter(pa.array(lengths == d))
 
 
 def _matrix(column: pa.Array, d: int) -> np.ndarray:
@@ -95,6 +104,8 @@ def _matrix(column: pa.Array, d: int) -> np.ndarray:
 def search(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k nearest rows of ``index`` to each row of ``queries``, some of the index's rows.
 
+    Candidates are the vectors as long as the query's.
+
     Returns query_id, rank (from 1), vec_id and score (the exact cosine),
     nearest first, ties to the smaller vec_id. A query's own row is no
     candidate; another row with its id is. Repeated queries are each answered.
@@ -120,45 +131,56 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
 def _search_block(batches: Iterator[pa.RecordBatch], block: list, k: int) -> Iterator[pa.RecordBatch]:
     """The k nearest rows of one task to each query; the task keeps no more than these."""
-    if not block:
-        return
-    ats, ids, vectors = (np.array(x) for x in zip(*block))
-    d = vectors.shape[1]
-    turned = vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True)) @ rotation(d)
-    kind = [("query", np.int64), ("score", np.float64), ("id", np.int64), ("at", np.int64)]
-    best, least = np.zeros(0, kind), np.full(len(block), -np.inf)
-
-    def add(rows: np.ndarray, numbers: np.ndarray) -> None:
-        nonlocal best
-        other = row_ats[rows] != ats[numbers]
+    queries: dict[int, list] = {}
+    for query in block:
+        queries.setdefault(len(query[2]), []).append(query)
+    searches = {d: _Nearest(own, k) for d, own in queries.items()}
+    for whole in batches:
+        for d, rows in _by_length(whole):
+            if d in searches:
+                for start in range(0, rows.num_rows, _ROWS):
+                    searches[d].read(rows.slice(start, _ROWS))
+    for nearest in searches.values():
+        yield nearest.found()
+
+
+class _Nearest:
+    """The k nearest of all rows read so far to each of some queries, all of one length."""
+
+    def __init__(self, queries: list, k: int):
+        self.k = k
+        self.ats, self.ids, self.vectors = (np.array(x) for x in zip(*queries))
+        self.turned = self.vectors / np.sqrt((self.vectors**2).sum(axis=1, keepdims=True)) @ rotation(self.vectors.shape[1])
+        self.best = np.zeros(0, [("query", np.int64), ("score", np.float64), ("id", np.int64), ("at", np.int64)])
+        self.least = np.full(len(queries), -np.inf)
+
+    def read(self, batch: pa.RecordBatch) -> None:
+        own, ats = _matrix(batch["vector"], self.vectors.shape[1]), batch["at"].to_numpy()
+        codes = np.frombuffer(b"".join(batch["code"].to_pylist()), np.uint8).reshape(len(own), -1)
+        cosines, error = estimate(codes, batch["correction"].to_numpy(), self.turned)
+        if not np.isfinite(self.least).all():
+            # The best by estimate give the first thresholds; they come again below, so they are not kept.
+            top = np.argpartition(-cosines, min(self.k, len(own) - 1), axis=0)[: self.k + 1]
+            sample = cosine(own[top.T.ravel()], np.repeat(self.vectors, len(top), axis=0)).reshape(len(self.ats), -1)
+            sample[ats[top.T] == self.ats[:, None]] = -np.inf
+            sample.sort(axis=1)
+            if sample.shape[1] > self.k:
+                self.least = np.maximum(self.least, sample[:, -self.k])
+        rows, numbers = np.nonzero(cosines + error[:, None] >= self.least - 1e-12)
+        other = ats[rows] != self.ats[numbers]
         rows, numbers = rows[other], numbers[other]
-        new = np.zeros(len(rows), kind)
-        new["query"], new["id"], new["at"] = numbers, row_ids[rows], row_ats[rows]
+        new = np.zeros(len(rows), self.best.dtype)
+        new["query"], new["id"], new["at"] = numbers, batch["id"].to_numpy(zero_copy_only=False)[rows], ats[rows]
         for a in range(0, len(rows), 65_536):
             part = slice(a, a + 65_536)
-            new["score"][part] = cosine(own[rows[part]], vectors[numbers[part]])
-        best = _best(np.concatenate([best, new]), k)
-        full = np.flatnonzero(np.bincount(best["query"], minlength=len(block)) == k)
-        last = np.searchsorted(best["query"], full, "right") - 1
-        least[full] = best["score"][last]
-
-    for whole in batches:
-        for start in range(0, whole.num_rows, _ROWS):
-            batch = whole.slice(start, _ROWS)
-            own, row_ids, row_ats = _matrix(batch["vector"], d), batch["id"].to_numpy(zero_copy_only=False), batch["at"].to_numpy()
-            codes = np.frombuffer(b"".join(batch["code"].to_pylist()), np.uint8).reshape(len(own), -1)
-            cosines, error = estimate(codes, batch["correction"].to_numpy(), turned)
-            if not np.isfinite(least).all():
-                # The best by estimate give the first thresholds; they come again below, so they are not kept.
-                top = np.argpartition(-cosines, min(k, len(own) - 1), axis=0)[: k + 1]
-                sample = cosine(own[top.T.ravel()], np.repeat(vectors, len(top), axis=0)).reshape(len(block), -1)
-                sample[row_ats[top.T] == ats[:, None]] = -np.inf
-                sample.sort(axis=1)
-                if sample.shape[1] > k:
-                    least = np.maximum(least, sample[:, -k])
-            add(*np.nonzero(cosines + error[:, None] >= least - 1e-12))
-    numbers = best["query"]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (ats[numbers], ids[numbers], best["id"], best["at"], best["score"])],
-        ["query_at", "query_id", "vec_id", "at", "score"],
-    )
+            new["score"][part] = cosine(own[rows[part]], self.vectors[numbers[part]])
+        self.best = _best(np.concatenate([self.best, new]), self.k)
+        full = np.flatnonzero(np.bincount(self.best["query"], minlength=len(self.ats)) == self.k)
+        self.least[full] = self.best["score"][np.searchsorted(self.best["query"], full, "right") - 1]
+
+    def found(self) -> pa.RecordBatch:
+        numbers = self.best["query"]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (self.ats[numbers], self.ids[numbers], self.best["id"], self.best["at"], self.best["score"])],
+            ["query_at", "query_id", "vec_id", "at", "score"],
+        )

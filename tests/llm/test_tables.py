@@ -68,3 +68,20 @@ def test_nearest_vectors(spark):
         assert len(own) == 5
         right += len(set(own) & set(wanted))
     assert right >= 0.9 * 60
+
+
+def test_vectors_of_each_length_have_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = [rng.normal(size=24 if i % 3 else 10) for i in range(300)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    index = rotated_codes.build_index(table)
+    found = rotated_codes.search(index, index.where("id % 10 = 0")).collect()
+    assert len(found) == 30 * 5
+    right = 0
+    for q in range(0, 300, 10):
+        same = [i for i, v in enumerate(vectors) if i != q and len(v) == len(vectors[q])]
+        near = {i: float(rotated_codes.cosine(vectors[i][None], vectors[q][None])[0]) for i in same}
+        own = {r["vec_id"] for r in found if r["query_id"] == q}
+        assert own <= near.keys()
+        right += len(own & set(sorted(near, key=near.get)[-5:]))
+    assert right >= 0.9 * 150
