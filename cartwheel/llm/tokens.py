@@ -48,7 +48,9 @@ class Encoder(dict):
         return ids
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
+        if any(x in text for x in SPECIAL):
+            return array("I", self._encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
+        return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def ids(self, text: str) -> bytes:
         first, blank, rest = text.partition(" ")
