@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chat, chunk_dedup, decontaminate, hmm, ngram_join, packing, quality, rotated_codes, sharding, url_filter
+from cartwheel.llm import chat, chunk_dedup, decontaminate, hmm, minhash, ngram_join, packing, quality, rotated_codes, sharding, url_filter
 from cartwheel.llm.tokens import read_ranks
 
 #: Which hosts and paths may be crawled; the longest fitting rule decides.
@@ -92,3 +92,8 @@ def rendered_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents without passages that stand in an earlier place too."""
     return chunk_dedup.remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def minhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near duplicates on four-word shingles, and whether it is the one to keep."""
+    return minhash.near_duplicates(_table(spark, source_dir, "documents"))

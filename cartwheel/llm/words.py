@@ -111,23 +111,23 @@ def hashed_words(texts: Texts) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's five-word runs in reading order, and where each text's begin.
+def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of ``size`` words (five at most) in reading order, and where each text's begin.
 
-    A text of one to four words has its whole sequence as its one shingle; a
-    text without words has none.
+    A text of fewer words has its whole sequence as its one shingle; a text
+    without words has none.
     """
     n = np.diff(words.bounds)
-    count = np.where(n >= SHINGLE_WORDS, n - SHINGLE_WORDS + 1, n > 0)
+    count = np.where(n >= size, n - size + 1, n > 0)
     bounds = np.zeros(len(n) + 1, np.int64)
     np.cumsum(count, out=bounds[1:])
     # Position of the first word of every shingle.
     at = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], count)
-    padded = np.concatenate([words.hashes, np.zeros(SHINGLE_WORDS, np.uint64)])
+    padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
     out = np.zeros(len(at), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(size):
         out += padded[at + k] * _MIX[k]
-    for i in np.flatnonzero((n > 0) & (n < SHINGLE_WORDS)):
+    for i in np.flatnonzero((n > 0) & (n < size)):
         own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
         out[bounds[i]] = sum((int(h) * int(m) for h, m in zip(own, _MIX)), len(own) * int(_MIX[-1])) % 2**64
     return mixed(out), bounds
