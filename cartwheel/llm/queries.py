@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chat, chunk_dedup, decontaminate, hmm, minhash, ngram_join, packing, quality, rotated_codes, sharding, url_filter
+from cartwheel.llm import chat, chunk_dedup, decontaminate, hmm, minhash, ngram_join, packing, quality, rotated_codes, sharding, spelling, url_filter, whitening
 from cartwheel.llm.tokens import read_ranks
 
 #: Which hosts and paths may be crawled; the longest fitting rule decides.
@@ -97,3 +97,14 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def minhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near duplicates on four-word shingles, and whether it is the one to keep."""
     return minhash.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight whitened components of every embedding; ``deviation`` is null where 64 bits can't hold it."""
+    found = whitening.whiten(_table(spark, source_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The frequent words of all documents, each with the commoner word that it is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(_table(spark, source_dir, "documents")))
