@@ -38,3 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, after = after, mark(now)
     ends = now.select("b").distinct()
     return now.unionByName(ends.select(F.col("b").alias("a"), "b")).select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def chain_ends(steps: DataFrame) -> DataFrame:
+    """(node, end): where the steps (node, next) lead to in the end. Each node has one step at most, and no steps form a ring.
+
+    Every round doubles the length of the steps taken.
+    """
+    now = stored(steps.select("node", F.col("next").alias("end")))
+    while True:
+        ahead = now.select(F.col("node").alias("end"), F.col("end").alias("further"))
+        longer = stored(now.join(ahead, "end", "left").select("node", F.coalesce("further", "end").alias("end"), F.col("further").isNotNull().alias("moved")))
+        now = longer.select("node", "end")
+        if longer.where("moved").isEmpty():
+            return now

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartwheel.llm.components import connected_components
+from cartwheel.llm.components import chain_ends, connected_components
 from cartwheel.llm.stages import stored
 from cartwheel.llm.words import hashed_words, mixed, shingles, text_slices
 
@@ -38,6 +38,8 @@ LEAST_ESTIMATE = 0.6
 _PARITY_WORDS = 16
 _SKETCH_WORDS = MINIMA * BITS // 64 + _PARITY_WORDS
 _BLOCK = 4096
+#: So many pairs of sets are compared at once.
+_PAIRS = 50_000
 
 _U = np.uint64
 _rng = np.random.default_rng(31)
@@ -180,47 +182,56 @@ def _bridges(members: DataFrame, sketches: DataFrame, groups: DataFrame, closest
     few = rows.where("component != top").select("band", "name", "component", F.lit(0).alias("side"), block.alias("block"), every_part.alias("part"))
     all_ = rows.select("band", "name", "component", F.lit(1).alias("side"), every_block.alias("block"), part.alias("part"))
     cells = few.unionByName(all_).select(F.xxhash64("band", "block", "part").alias("cell"), "side", "name", "component")
-    dealt = cells.join(sketches, "name").repartition("cell").sortWithinPartitions("cell")
+    dealt = cells.join(sketches, "name").repartition("cell").sortWithinPartitions("cell", "side")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (side, names, labels, n), bits in _whole_cells(batches):
-            every, pairs = np.flatnonzero(side == 1), []
-            best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for i in np.flatnonzero(side == 0):
-                like = _likeness(bits[i], n[i], bits[every], n[every])
-                hits = np.flatnonzero((like >= 0) & (labels[every] != labels[i]))
-                if not closest:
-                    pairs += [(names[i], name) for name in names[every[hits]]]
-                    continue
-                hits = hits[np.argsort(-like[hits], kind="stable")]
-                for at in hits[np.unique(labels[every[hits]], return_index=True)[1]]:
-                    other = every[at]
-                    key = (min(labels[i], labels[other]), max(labels[i], labels[other]))
-                    best[key] = max(best.get(key, (-1.0, 0, 0)), (like[at], names[i], names[other]))
-            found = np.array(pairs or [pair[1:] for pair in best.values()], np.int64).reshape(-1, 2)
-            found.sort(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        for keys, (side, names, labels, n), bits in _whole_cells(batches):
+            for few, all_ in _meetings(keys, side):
+                apart = labels[few] != labels[all_]
+                few, all_ = few[apart], all_[apart]
+                like = _likeness(bits[few], n[few], bits[all_], n[all_])
+                fits = np.flatnonzero(like >= 0)
+                few, all_ = few[fits], all_[fits]
+                if closest:
+                    between = np.sort([labels[few], labels[all_]], axis=0)
+                    order = np.lexsort((-like[fits], *between))
+                    order = order[np.unique(between[:, order], axis=1, return_index=True)[1]]
+                    few, all_ = few[order], all_[order]
+                pairs = np.sort([names[few], names[all_]], axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return dealt.select("cell", "side", "name", "component", "n", "sketch").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(side, name, component, n) and sketches of one cell after the other, from rows in the order of cells."""
+def _meetings(keys: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A bounded number of pairs at a time: each row of side 0 with each of side 1 in its cell; rows come in this order."""
+    few = np.flatnonzero(side == 0)
+    end = np.searchsorted(keys, keys[few], "right")
+    before = np.concatenate([[0], np.cumsum(side == 0)])
+    start = np.searchsorted(keys, keys[few])
+    start += before[end] - before[start]
+    total = np.cumsum(end - start)
+    at = 0
+    while at < len(few):
+        to = max(at + 1, int(np.searchsorted(total, total[at] + _PAIRS)))
+        count = (end - start)[at:to]
+        first = np.cumsum(count) - count
+        yield np.repeat(few[at:to], count), np.arange(count.sum()) + np.repeat(start[at:to] - first, count)
+        at = to
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(cells, (side, name, component, n), sketches) of whole cells, from rows in the order of cells."""
     keys, numbers, bits = np.zeros(0, np.int64), np.zeros((4, 0), np.int64), np.zeros((0, _SKETCH_WORDS), np.uint64)
     for batch in batches:
-        if not batch.num_rows:
-            continue
         keys = np.concatenate([keys, batch["cell"].to_numpy()])
         numbers = np.concatenate([numbers, np.array([batch[c].to_numpy() for c in ("side", "name", "component", "n")])], axis=1)
         bits = np.concatenate([bits, _matrix(batch["sketch"])])
-        ends = np.flatnonzero(np.diff(keys)) + 1
-        for a, b in zip(np.r_[0, ends], ends):
-            yield numbers[:, a:b], bits[a:b]
         # The last cell may go on in the next batch.
-        rest = ends[-1] if len(ends) else 0
+        rest = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        yield keys[:rest], numbers[:, :rest], bits[:rest]
         keys, numbers, bits = keys[rest:], numbers[:, rest:], bits[rest:]
-    if len(keys):
-        yield numbers, bits
+    yield keys, numbers, bits
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -239,6 +250,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.mapInArrow(compare, "a long, b long"))
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after ``links`` (a, b) between them; a node without a row is a group of its own."""
+    for end in ("a", "b"):
+        known = groups.select(F.col("node").alias(end), "component")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(links)
+    moved = groups.join(joined.toDF("component", "to"), "component", "left")
+    # Single sets and the centres of groups have no row in ``groups``.
+    new = joined.join(groups, "node", "left_anti")
+    return stored(moved.select("node", F.coalesce("to", "component").alias("component")).unionByName(new))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -260,13 +283,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     meeting = sets.select("name", "row_key").join(members.select("name").distinct(), "name")
     texts = stored(rows.select("row_key", "text").join(meeting, "row_key").select("name", "text").dropDuplicates(["name"]))
 
-    links = _confirmed(_closest_centres(members, sketches), texts)
-    groups = connected_components(links)
+    # Each set is linked to a single one that is more central, so these links are chains.
+    chains = chain_ends(_confirmed(_closest_centres(members, sketches), texts).select(F.col("b").alias("node"), F.col("a").alias("next")))
+    groups = chains.withColumnRenamed("end", "component")
     for closest in (True, False):
-        more = _confirmed(_bridges(members, sketches, groups, closest), texts)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+        links = _confirmed(_bridges(members, sketches, groups, closest), texts)
+        if not links.isEmpty():
+            groups = _joined_groups(groups, links)
 
     # Texts without words join by their own keys, so that they don't all meet in one task.
     named = described.select("id", "n", F.coalesce("name", "row_key").alias("name"))

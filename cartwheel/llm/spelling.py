@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.components import chain_ends
 from cartwheel.llm.stages import stored
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
@@ -130,17 +131,6 @@ def near_words(words: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
-def _roots(forms: DataFrame) -> DataFrame:
-    """(word, root): where ``forms`` (word, form) lead to in the end. Every round doubles the length of the steps taken."""
-    now = stored(forms.select("word", F.col("form").alias("root")))
-    while True:
-        ahead = now.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = stored(now.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-        now = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return now
-
-
 def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """Each frequent word of ``words`` (word, n) with the form it is a variant of.
 
@@ -162,5 +152,6 @@ def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_coun
         "word", F.when(F.col("found"), F.col("near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(F.col("found"), F.col("near_n")).alias("form_n"),
     ))
-    roots = _roots(rows.where("form IS NOT NULL"))
+    roots = chain_ends(rows.where("form IS NOT NULL").select(F.col("word").alias("node"), F.col("form").alias("next")))
+    roots = roots.toDF("word", "root")
     return rows.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
