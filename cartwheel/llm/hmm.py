@@ -9,9 +9,10 @@ within its class, which needs the corpus's count of that word.
 * Baum-Welch: every task computes the expected counts of states, moves and
   classes for its texts; the sums over all tasks give the next model. The
   first one comes from a bounded sample, as a start.
-* Word counts cover the whole vocabulary and are held by no single task: each
-  task sends its distinct words, with the documents that hold them, to the
-  shards of the vocabulary, which count them and return each document's sums.
+* Word counts cover the whole vocabulary and are held by no single task. Texts
+  are put into blocks of a bounded number of words. Each block lists its
+  different words once, with their counts there. These are summed over all
+  blocks, and every block gets back the sums of its own words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -33,11 +34,14 @@ STATES = 8
 #: Class 0 holds the end mark alone.
 CLASSES = 4096
 SAMPLE_TEXTS, SAMPLE_ROUNDS, ROUNDS = 2000, 12, 2
-#: In training, longer texts are read in stretches of so many words, so that many go through the recursion at once.
-STRETCH = 256
+#: Long texts are learned from in stretches of so many words, read side by side.
+STRETCH = 2048
+#: The first model is learned from so many words of each sampled text.
+SAMPLE_WORDS = 256
 _BUFFER_WORDS = 1_000_000
-_PARTS = "shard int, words binary, classes binary, spans binary, rows binary, times binary, keys binary, learn binary"
-_SHARES = "row_key long, class int, words long, known double, logs double"
+_BLOCKS = "block long, words binary, classes binary, learned binary, spans binary, rows binary, times binary, keys binary"
+_WORDS = "block long, at int, word long, class int, n long"
+_SUMS = "row_key long, words long, known double, logs double"
 
 
 def word_classes(texts: Texts, words: Words) -> np.ndarray:
@@ -75,16 +79,52 @@ class Markov:
 COUNTS = STATES + STATES**2 + STATES * CLASSES
 
 
-def expected_counts(model: Markov, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Expected counts of first states, moves and classes; sequence i is classes[bounds[i]:bounds[i + 1]]."""
+def _carried_states(model: Markov, classes: np.ndarray, bounds: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch of a text: the forward state before it and the backward state behind it.
+
+    Each stretch is first reduced to one matrix, all stretches at once; along a
+    text, only these matrices are multiplied.
+    """
+    before, behind = np.zeros((len(number), STATES), np.float32), np.ones((len(number), STATES), np.float32)
+    part_of_more = (number > 0) | np.append(number[1:] > 0, False)
+    own = np.flatnonzero(part_of_more)
+    own = own[np.argsort(bounds[own] - bounds[own + 1], kind="stable")]
+    length, emit, moves = bounds[own + 1] - bounds[own], model.classes.T.astype(np.float32), model.moves.astype(np.float32)
+    through = np.zeros((len(number), STATES, STATES), np.float32)
+    now = np.where((number[own] > 0)[:, None, None], moves, np.eye(STATES, dtype=np.float32))
+    for t in range(length[0] if len(own) else 0):
+        n = int(np.searchsorted(-length, -t, "left"))
+        now = (now[:n] @ moves if t else now) * emit[classes[bounds[own[:n]] + t]][:, None, :]
+        now /= now.sum(axis=(1, 2), keepdims=True)
+        through[own[:n]] = now
+    levels = [np.flatnonzero(number == k) for k in range(1, number.max(initial=0) + 1)]
+    for k, at in enumerate(levels):
+        state = before[at - 1] if k else np.tile(model.first.astype(np.float32), (len(at), 1))
+        before[at] = state = np.einsum("ni,nij->nj", state, through[at - 1])
+        before[at] /= state.sum(axis=1, keepdims=True)
+    for at in reversed(levels):
+        state = np.einsum("nij,nj->ni", through[at], behind[at])
+        behind[at - 1] = state / state.sum(axis=1, keepdims=True)
+    return before, behind
+
+
+def expected_counts(model: Markov, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Expected counts of first states, moves and classes; text i is classes[texts[i]:texts[i + 1]].
+
+    Long texts are read in stretches side by side, each from the state that the one before it ends in.
+    """
+    count = -(-np.diff(texts) // STRETCH)
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    bounds = np.append(np.repeat(texts[:-1], count) + number * STRETCH, texts[-1])
+    before, behind = _carried_states(model, classes, bounds, number)
     length = np.diff(bounds)
     order = np.argsort(-length, kind="stable")
-    start, length = bounds[:-1][order], length[order]
+    start, length, before, behind, inner = bounds[:-1][order], length[order], before[order], behind[order], number[order] > 0
     emit, moves = model.classes.T.astype(np.float32), model.moves.astype(np.float32)
     alive = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
     forward = np.zeros((len(classes), STATES), np.float32)
     scale = np.zeros(len(classes), np.float32)
-    now = np.tile(model.first.astype(np.float32), (len(start), 1))
+    now = np.where(inner[:, None], before @ moves, model.first.astype(np.float32))
     for t, n in enumerate(alive):
         at = start[:n] + t
         now = (now[:n] @ moves if t else now[:n]) * emit[classes[at]]
@@ -96,13 +136,14 @@ def expected_counts(model: Markov, classes: np.ndarray, bounds: np.ndarray) -> n
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
         at = start[:n] + t
-        back = np.ones((n, STATES), np.float32)
+        back = behind[:n] / (forward[at] * behind[:n]).sum(axis=1, keepdims=True)
         if len(after):
             pairs += forward[at[: len(after)]].T @ after
             back[: len(after)] = after @ moves.T
         after = back * emit[classes[at]] / scale[at][:, None]
-        forward[at] *= back  # now the probability of each state given the whole sequence
-    first = forward[start].sum(axis=0, dtype=float) if len(start) else np.zeros(STATES)
+        forward[at] *= back  # now the probability of each state given the whole text
+    pairs += before[inner].T @ after[inner] if len(after) else 0
+    first = forward[start[~inner]].sum(axis=0, dtype=float) if len(start) else np.zeros(STATES)
     by_class = [np.bincount(classes, forward[:, s], CLASSES) for s in range(STATES)]
     return np.concatenate([first, (pairs * model.moves).ravel(), *by_class])
 
@@ -142,35 +183,30 @@ def _class_sequences(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield flush()
 
 
-def _stretches(bounds: np.ndarray) -> np.ndarray:
-    """``bounds`` with cuts inside the longer sequences."""
-    count = -(-np.diff(bounds) // STRETCH)
-    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return np.append(np.repeat(bounds[:-1], count) + number * STRETCH, bounds[-1])
-
-
-def train(texts: DataFrame) -> Markov:
-    """Baum-Welch over all rows of ``texts``, a table with the column text."""
+def train(texts: DataFrame, number: int) -> Markov:
+    """Baum-Welch over all ``number`` rows of ``texts``, a table with the column text."""
 
     def counted(model: Markov) -> np.ndarray:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(COUNTS)
             for batch in batches:
                 for classes, bounds in _class_sequences(batch["text"]):
-                    total += expected_counts(model, classes, _stretches(bounds))
+                    total += expected_counts(model, classes, bounds)
             yield pa.RecordBatch.from_pandas(sum_parts(total).astype({"slot": np.int64}), preserve_index=False)
 
         return summed(texts.mapInArrow(count, SUMS), COUNTS)
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(5)
         for batch in batches:
             for classes, bounds in _class_sequences(batch["text"]):
-                # The first stretch of each text is enough to tell the states apart.
-                parts = [classes[a : min(b, a + STRETCH)].tobytes() for a, b in zip(bounds, bounds[1:])]
+                starts = rng.integers(bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - SAMPLE_WORDS) + 1)
+                parts = [classes[a : min(a + SAMPLE_WORDS, b)].tobytes() for a, b in zip(starts, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["classes"])
 
     model = Markov.start()
-    sample = texts.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(sequences, "classes binary").collect()
+    chosen = texts.where(F.rand(17) < SAMPLE_TEXTS / max(1, number))
+    sample = chosen.mapInArrow(stretches, "classes binary").limit(2 * SAMPLE_TEXTS).collect()
     if sample:
         parts = [np.frombuffer(r["classes"], np.uint16) for r in sample]
         classes, bounds = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -181,33 +217,23 @@ def train(texts: DataFrame) -> Markov:
     return model
 
 
-def _word_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Distinct words of a bounded number of texts, dealt to the vocabulary's shards, with the texts that hold them."""
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their different words with classes and learned counts, and which text holds each how often."""
+    task = TaskContext.get().partitionId() << 32
     hashes, classes, rows, keys, learn = [], [], [], [], []
 
-    def flush() -> pa.RecordBatch:
+    def flush(number: int) -> pa.RecordBatch:
         words, index, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        kinds, row_keys, learns = np.concatenate(classes)[index], np.concatenate(keys), np.concatenate(learn)
-        pairs, times = np.unique(inverse * len(row_keys) + np.concatenate(rows), return_counts=True)
+        row_of_word, row_keys = np.concatenate(rows), np.concatenate(keys)
+        learned = np.bincount(inverse, np.concatenate(learn)[row_of_word], len(words)).astype(np.int64)
+        pairs, times = np.unique(inverse * len(row_keys) + row_of_word, return_counts=True)
         word_of, row_of = np.divmod(pairs, len(row_keys))
         spans = np.bincount(word_of, minlength=len(words))
-        shard = (words >> np.uint64(20)) % np.uint64(shards)
-        pair_shard = shard[word_of]
-        out = []
-        for s in range(shards):
-            own, pair = shard == s, pair_shard == s
-            if own.any():
-                held, local = np.unique(row_of[pair], return_inverse=True)
-                out.append((s, *(x.tobytes() for x in (
-                    words[own], kinds[own], spans[own].astype(np.uint32), local.astype(np.uint32),
-                    times[pair].astype(np.uint32), row_keys[held], learns[held]))))
-        columns = list(zip(*out))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-            ["shard", "words", "classes", "spans", "rows", "times", "keys", "learn"],
-        )
-
-    seen = held = 0
+        columns = [words, np.concatenate(classes)[index], learned, spans.astype(np.uint32), row_of.astype(np.uint32), times.astype(np.uint32), row_keys]
+        arrays = [pa.array([task + number]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)]
+        return pa.RecordBatch.from_arrays(arrays, ["block", "words", "classes", "learned", "spans", "rows", "times", "keys"])
+
+    blocks = seen = held = 0
     for batch in batches:
         batch_keys, batch_learn = batch["row_key"].to_numpy(), batch["learn"].to_numpy(zero_copy_only=False)
         for texts in text_slices(batch["text"]):
@@ -219,35 +245,48 @@ def _word_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
             learn.append(batch_learn[texts.rows()])
             seen, held = seen + len(texts), held + len(words.hashes)
             if held >= _BUFFER_WORDS:
-                yield flush()
+                yield flush(blocks)
+                blocks += 1
                 hashes, classes, rows, keys, learn, seen, held = [], [], [], [], [], 0, 0
     if held:
-        yield flush()
+        yield flush(blocks)
 
 
-def _word_shard(parts: pa.Table) -> pa.Table:
-    """Count one shard's words; per text the sums over its words, per class its total and distinct words."""
-    read = {c: [np.frombuffer(x, t) for x in parts[c].to_pylist()] for c, t in (
-        ("words", np.uint64), ("classes", np.uint16), ("spans", np.uint32), ("rows", np.uint32),
-        ("times", np.uint32), ("keys", np.int64), ("learn", bool))}
-    words, index, inverse = np.unique(np.concatenate(read["words"]), return_index=True, return_inverse=True)
-    kinds, counts = np.concatenate(read["classes"])[index], np.zeros(len(words))
-    ends = np.cumsum([len(w) for w in read["words"]])
-    pieces = []
-    for end, own, spans, rows, times, learn in zip(ends, *(read[c] for c in ("words", "spans", "rows", "times", "learn"))):
-        pair_word = np.repeat(inverse[end - len(own) : end], spans)
-        counts += np.bincount(pair_word, times * learn[rows], len(words))
-        pieces.append(pair_word)
-    logs, out = np.log10(counts + 1), []
-    for pair_word, rows, times, keys in zip(pieces, read["rows"], read["times"], read["keys"]):
-        sums = [np.bincount(rows, times * x, len(keys)) for x in (1, counts[pair_word] > 0, logs[pair_word])]
-        out.append(pd.DataFrame({"row_key": keys, "class": -1, "words": sums[0], "known": sums[1], "logs": sums[2]}))
-    known = counts > 0
-    totals, distinct = np.bincount(kinds, counts, CLASSES), np.bincount(kinds[known], minlength=CLASSES)
-    used = np.flatnonzero(totals)
-    out.append(pd.DataFrame({"row_key": 0, "class": used, "words": totals[used], "known": distinct[used], "logs": 0.0}))
-    rows = pd.concat(out).astype({"row_key": np.int64, "class": np.int32, "words": np.int64})
-    return pa.Table.from_pandas(rows, preserve_index=False)
+def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word of each block, with its place in the block's list."""
+    for batch in batches:
+        for block, *columns in zip(*(batch[c].to_pylist() for c in ("block", "words", "classes", "learned"))):
+            words, classes, learned = (np.frombuffer(x, kind) for x, kind in zip(columns, (np.int64, np.uint16, np.int64)))
+            at = np.arange(len(words), dtype=np.int32)
+            columns = [np.full(len(words), block), at, words, classes.astype(np.int32), learned]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "at", "word", "class", "n"])
+
+
+def _block_sums(block: pa.Table, counts: pa.Table) -> pa.Table:
+    """For each text of a block: its words, those that were learned, and the sum of log10(count + 1)."""
+    found = []
+    for spans, rows, times, keys in zip(*(block[c].to_pylist() for c in ("spans", "rows", "times", "keys"))):
+        spans, rows, times, keys = np.frombuffer(spans, np.uint32), np.frombuffer(rows, np.uint32), np.frombuffer(times, np.uint32), np.frombuffer(keys, np.int64)
+        known = np.zeros(len(spans))
+        known[counts["at"].to_numpy()] = counts["n"].to_numpy()
+        sums = [np.bincount(rows, times * np.repeat(x, spans), len(keys)) for x in (np.ones(len(spans)), known > 0, np.log10(known + 1))]
+        found.append(pa.table([pa.array(keys), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], ["row_key", "words", "known", "logs"]))
+    return pa.concat_tables(found) if found else pa.schema([("row_key", pa.int64()), ("words", pa.int64()), ("known", pa.float64()), ("logs", pa.float64())]).empty_table()
+
+
+def word_sums(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For ``rows`` (row_key, learn, text): each text's sums over its words, and (class, n, v) of all learned words.
+
+    A common word has one row in every block. Both sides of the join are
+    stored before it, so that Spark splits such a word.
+    """
+    blocks = stored(rows.select("row_key", "learn", "text").mapInArrow(_word_blocks, _BLOCKS))
+    words = stored(blocks.select("block", "words", "classes", "learned").mapInArrow(_block_words, _WORDS))
+    counts = words.where("n > 0").groupBy("word").agg(F.max("class").alias("class"), F.sum("n").alias("n"))
+    counts = stored(counts)
+    back = words.select("block", "at", "word").join(counts.select("word", "n"), "word").select("block", "at", "n")
+    texts = blocks.select("block", "spans", "rows", "times", "keys").groupBy("block").cogroup(back.groupBy("block")).applyInArrow(_block_sums, _SUMS)
+    return texts, counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", learn: str = "learn") -> DataFrame:
@@ -267,12 +306,8 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
         body.alias("text"),
         F.xxhash64(F.col(doc_id), body, F.lit(2)).alias("row_key"),
     )
-    shards = max(1, rows.rdd.getNumPartitions() // 2)
-    parts = rows.select("row_key", "learn", "text").mapInArrow(lambda batches: _word_parts(batches, shards), _PARTS)
-    shares = stored(parts.groupBy("shard").applyInArrow(_word_shard, _SHARES))
-
+    texts, per_class = word_sums(rows)
     totals, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    per_class = shares.where(F.col("class") >= 0).groupBy("class").agg(F.sum("words").alias("n"), F.sum("known").alias("v"))
     for row in per_class.collect():  # at most one row for each class
         totals[row["class"]], distinct[row["class"]] = row["n"], row["v"]
     learned = rows.where("learn").select("text")
@@ -280,7 +315,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
     totals[0], distinct[0] = ends, min(ends, 1)
     tokens, vocabulary = int(totals.sum()), int(distinct.sum())
 
-    model = train(learned)
+    model = train(learned, ends)
     in_class = Markov(model.first, model.moves, model.classes / (totals + distinct + 1))
     schema = StructType([StructField("id", docs.schema[doc_id].dataType), *StructType.fromDDL("learn boolean, row_key long, n_tokens long, log_classes double")])
 
@@ -294,8 +329,8 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lea
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     # Texts that are equal in id and text share a key; each has the sums of all, so these are divided by their number.
-    sums = shares.where(F.col("class") < 0).groupBy("row_key").agg(*(F.sum(c).alias(c) for c in ("words", "known", "logs")))
-    share = F.coalesce((F.col("n_tokens") - 1) / F.col("words"), F.lit(0.0))
+    sums = stored(texts.groupBy("row_key").agg(*(F.sum(c).alias(c) for c in ("words", "known", "logs"))))
+    share = F.coalesce(F.try_divide(F.col("n_tokens") - 1, F.col("words")), F.lit(0.0))
     logs = F.coalesce(F.col("logs") * share, F.lit(0.0)) + float(np.log10(ends + 1))
     return rows.mapInArrow(forward, schema).join(sums, "row_key", "left").select(
         F.col("id").alias(doc_id),
