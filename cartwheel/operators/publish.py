@@ -45,11 +45,13 @@ def commit(spark: SparkSession, root: str, run_id: str, tables: list[str], mark:
 
     ``mark`` records how far a load that takes changes in time order has come.
     """
-    record = spark.createDataFrame(
-        [(run_id, tables, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), mark)],
-        "run_id string, tables array<string>, committed_at timestamp_ntz, mark timestamp_ntz",
+    record = spark.range(1, numPartitions=1).select(
+        F.lit(run_id).alias("run_id"),
+        F.array(*map(F.lit, tables)).cast("array<string>").alias("tables"),
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("committed_at"),
+        F.lit(mark).cast("timestamp_ntz").alias("mark"),
     )
-    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
+    record.write.mode("append").json(f"{root.rstrip('/')}/_commits")
 
 
 def commits(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -59,6 +61,19 @@ def commits(spark: SparkSession, root: str, table: str) -> DataFrame:
     return found.where(F.array_contains("tables", table)).select("run_id", "mark")
 
 
+def newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest committed run of every table, or part of a table, under ``root``.
+
+    A run that rewrites parts of a table only, such as some of its months,
+    commits them as ``table/column=value``, the folders in which they lie.
+    """
+    path, schema = f"{root.rstrip('/')}/_commits", "run_id string, tables array<string>"
+    if not path_exists(spark, path):
+        return {}
+    newest = spark.read.schema(schema).json(path).select("run_id", F.explode("tables").alias("part")).groupBy("part").agg(F.max("run_id"))
+    return {r[0]: r[1] for r in newest.collect()}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

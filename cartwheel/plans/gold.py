@@ -165,52 +165,48 @@ class Dimensions:
         return cls(t, dim_product(silver), dim_specialoffer(silver), dim_salesreason(silver), dim_customer(silver, t))
 
 
-def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
-    """Line-grain sales fact with date keys, dimension keys and money rounded to 2 places.
-
-    Customer and territory keys are looked up once per order, before the
-    orders meet their lines, so the line-level join is a single join on the
-    order id; product and offer lookups are small dimension joins. Sales keys
-    number the lines by order and line id: only the orders' line counts are
-    ranked over all tasks, and lines are numbered within their order.
-    """
-    orders = (
-        silver.order_header.select(
-            "salesorder_id", "orderdate", "duedate", "shipdate", "customer_id", "territory_id",
-            "salesordernumber", "purchaseordernumber", "subtotal", "taxamt", "freight", "totaldue",
-            "onlineorderflag", "status",
-        )
-        .join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left")
-        .join(dims.territory.select("territory_id", "territory_key"), "territory_id", "left")
+SALES_COLUMNS = (
+    "sales_key", "salesorder_id", "salesorderdetail_id", "order_date_key", "due_date_key", "ship_date_key", "customer_key",
+    "product_key", "territory_key", "specialoffer_key", "order_number", "purchase_order_number", "order_quantity",
+    "currency_code", "exchange_rate", "unit_price", "unit_discount", "line_total", "discount_amount", "cost_amount",
+    "gross_profit", "subtotal", "tax_amount", "freight", "total_due", "is_online_order", "order_status",
+)
+
+
+def sales_order_part(orders: DataFrame, dims: Dimensions) -> DataFrame:
+    """The sales fact's columns that a line takes from its order, for silver order headers."""
+    known = orders.join(dims.customer.select("customer_id", "customer_key"), "customer_id", "left").join(
+        dims.territory.select("territory_id", "territory_key"), "territory_id", "left"
     )
-    sizes = (
-        silver.order_detail.groupBy("salesorder_id").agg(F.count(F.lit(1)).alias("lines"))
-        .join(silver.order_header.select("salesorder_id"), "salesorder_id")
-    )
-    starts = total_before(sizes, [F.col("salesorder_id")], "lines", "lines_before").drop("lines")
-    in_order = Window.partitionBy("salesorder_id").orderBy("salesorderdetail_id")
-    lines = (
-        silver.order_detail.select("salesorder_id", "salesorderdetail_id", "product_id", "specialoffer_id",
-                                   "orderqty", "unitprice", "unitpricediscount", "linetotal")
-        .withColumn("line_number", F.row_number().over(in_order))
-        .join(orders.join(starts, "salesorder_id"), "salesorder_id")
-        .join(dims.product.select("product_id", "product_key", "standard_cost"), "product_id", "left")
-        .join(dims.specialoffer.select("specialoffer_id", "specialoffer_key"), "specialoffer_id", "left")
-    )
-    cost = F.col("orderqty") * F.coalesce(F.col("standard_cost"), F.lit(0))
-    return lines.select(
-        (F.col("lines_before") + F.col("line_number")).alias("sales_key"),
+    return known.select(
         "salesorder_id",
-        "salesorderdetail_id",
         date_key("orderdate").alias("order_date_key"),
         date_key("duedate").alias("due_date_key"),
         date_key("shipdate").alias("ship_date_key"),
         "customer_key",
-        "product_key",
         "territory_key",
-        "specialoffer_key",
         F.col("salesordernumber").alias("order_number"),
         F.col("purchaseordernumber").alias("purchase_order_number"),
+        round_half_up("subtotal", 2).alias("subtotal"),
+        round_half_up("taxamt", 2).alias("tax_amount"),
+        round_half_up("freight", 2).alias("freight"),
+        round_half_up("totaldue", 2).alias("total_due"),
+        F.col("onlineorderflag").alias("is_online_order"),
+        F.col("status").alias("order_status"),
+    )
+
+
+def sales_line_part(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """The sales fact's columns of the lines themselves, for silver order lines."""
+    known = lines.join(dims.product.select("product_id", "product_key", "standard_cost"), "product_id", "left").join(
+        dims.specialoffer.select("specialoffer_id", "specialoffer_key"), "specialoffer_id", "left"
+    )
+    cost = F.col("orderqty") * F.coalesce(F.col("standard_cost"), F.lit(0))
+    return known.select(
+        "salesorder_id",
+        "salesorderdetail_id",
+        "product_key",
+        "specialoffer_key",
         F.col("orderqty").cast("int").alias("order_quantity"),
         F.lit("USD").alias("currency_code"),
         F.lit(1).cast("decimal(10,6)").alias("exchange_rate"),
@@ -220,15 +216,29 @@ def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
         round_half_up(discount_amount(), 2).alias("discount_amount"),
         round_half_up(cost, 2).alias("cost_amount"),
         round_half_up(F.col("linetotal") - cost, 2).alias("gross_profit"),
-        round_half_up("subtotal", 2).alias("subtotal"),
-        round_half_up("taxamt", 2).alias("tax_amount"),
-        round_half_up("freight", 2).alias("freight"),
-        round_half_up("totaldue", 2).alias("total_due"),
-        F.col("onlineorderflag").alias("is_online_order"),
-        F.col("status").alias("order_status"),
     )
 
 
+def fact_sales(silver: Silver, dims: Dimensions) -> DataFrame:
+    """Line-grain sales fact with date keys, dimension keys and money rounded to 2 places.
+
+    Customer and territory keys are looked up once per order, before the
+    orders meet their lines, so the line-level join is a single join on the
+    order id; product and offer lookups are small dimension joins. Sales keys
+    number the lines by order and line id: only the orders' line counts are
+    ranked over all tasks, and lines are numbered within their order.
+    """
+    sizes = (
+        silver.order_detail.groupBy("salesorder_id").agg(F.count(F.lit(1)).alias("lines"))
+        .join(silver.order_header.select("salesorder_id"), "salesorder_id")
+    )
+    starts = total_before(sizes, [F.col("salesorder_id")], "lines", "lines_before").drop("lines")
+    in_order = Window.partitionBy("salesorder_id").orderBy("salesorderdetail_id")
+    orders = sales_order_part(silver.order_header, dims).join(starts, "salesorder_id")
+    lines = sales_line_part(silver.order_detail, dims).withColumn("line_number", F.row_number().over(in_order))
+    return lines.join(orders, "salesorder_id").withColumn("sales_key", F.col("lines_before") + F.col("line_number")).select(*SALES_COLUMNS)
+
+
 def fact_salesreason(silver: Silver, sales: DataFrame, reasons: DataFrame) -> DataFrame:
     """Each order's distinct reasons attached to its lowest sales key."""
     first_line = sales.groupBy("salesorder_id").agg(F.min("sales_key").alias("sales_key"))

@@ -70,9 +70,13 @@ def latest_revisions(header: DataFrame) -> DataFrame:
     return header.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def clean_order_headers(current: DataFrame) -> DataFrame:
+    """Orders of a valid status with their text trimmed (each order once)."""
+    return _trimmed(current.filter(F.col("status").between(1, 6)), ORDER_HEADER_TEXT)
+
+
 def silver_order_header(header: DataFrame) -> DataFrame:
-    current = latest_revisions(header).filter(F.col("status").between(1, 6))
-    return _trimmed(current, ORDER_HEADER_TEXT)
+    return clean_order_headers(latest_revisions(header))
 
 
 def clean_order_lines(detail: DataFrame) -> DataFrame:
