@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators.publish import commit, new_run_id, table_path, write_table
 from cartwheel.operators.ranking import materialize
 from cartwheel.plans import (
-    basket, btyd, calendar, cohorts, cube, customers, discovery, gold, history, loads, orders, profiling, propensity, sales,
+    basket, btyd, calendar, cohorts, cube, customers, discovery, equity, gold, history, loads, orders, profiling, propensity, sales,
     segment_history,
 )
 from cartwheel.plans.calendar import dim_date_for
@@ -499,6 +499,10 @@ def customer_lifetime_value_forecast(spark, source_dir, gold_root: str | None =
     return _published(spark, gold_root or output_root(spark, "gold"), {"fact_customer_value_forecast": forecast})[0]
 
 
+def customer_equity_trend(spark, source_dir):
+    return equity.customer_equity_trend(silver_of(spark, source_dir))
+
+
 def purchase_propensity(spark, source_dir, gold_root: str | None = None):
     """Chance of a purchase per customer, written to the gold layer beside a report of how well the scores rank."""
     scores = materialize(propensity.purchase_propensity(silver_of(spark, source_dir)))

@@ -23,6 +23,8 @@ from cartwheel.plans.silver import Silver
 from cartwheel.session import work_dir
 
 HOLDOUT_DAYS = 90
+#: Where the fits begin: r, alpha, a, b and p, q, gamma.
+BGNBD_START, GAMMA_GAMMA_START = [0.5, 10.0, 0.8, 2.0], [2.0, 3.0, 100.0]
 
 
 def cutoff_dates(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -121,97 +123,115 @@ def calibration_patterns(calibration: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("w"))
 
 
-def _evaluate(table: DataFrame, loglik, columns: list[str], points: list[np.ndarray]) -> np.ndarray:
-    """Σ w × LL at each log-parameter point, all in one distributed job.
-
-    Each task evaluates every point over its rows with NumPy and returns one
+class _Ascent:
+    """Damped Newton ascent in log-parameter space for one likelihood, fed with its values at the points it asks for."""
+
+    def __init__(self, start: list[float]):
+        self.theta, self.h, self.best = np.log(np.array(start, dtype=float)), 1e-4, -math.inf
+        self.flat, self.finished = 0, False
+        self.steps: list[np.ndarray] = []
+
+    def stencil(self) -> list[np.ndarray]:
+        """The current point and its neighbours, for the gradient and the Hessian by finite differences."""
+        n, eye = len(self.theta), np.eye(len(self.theta)) * self.h
+        pairs = [eye[i] + eye[j] for i in range(n) for j in range(i + 1, n)]
+        return [self.theta, *(self.theta + sign * d for d in [*eye, *pairs] for sign in (1, -1))]
+
+    def ladder(self, values: np.ndarray) -> list[np.ndarray]:
+        """Points along the Newton and the gradient direction, at halving lengths."""
+        n, h, self.best = len(self.theta), self.h, values[0]
+        up, down = values[1::2], values[2::2]
+        self.gradient = grad = (up[:n] - down[:n]) / (2 * h)
+        hess = np.diag((up[:n] - 2 * self.best + down[:n]) / h**2)
+        for k, (i, j) in enumerate([(i, j) for i in range(n) for j in range(i + 1, n)], start=n):
+            hess[i, j] = hess[j, i] = (up[k] + down[k] - 2 * self.best - h**2 * (hess[i, i] + hess[j, j])) / (2 * h**2)
+        if not (np.isfinite(grad).all() and np.isfinite(hess).all()):
+            self.gradient = grad = np.nan_to_num(grad)
+            hess = -np.eye(n)
+        directions, damping = [grad / (np.linalg.norm(grad) + 1e-300)], 0.0
+        for _ in range(40):
+            try:
+                newton = np.linalg.solve(damping * np.eye(n) - hess, grad)
+                if np.isfinite(newton).all() and newton @ grad > 0:
+                    directions.insert(0, newton)
+                    break
+            except np.linalg.LinAlgError:
+                pass
+            damping = max(4 * damping, 1e-4 * (1 + np.abs(np.diag(hess)).max()))
+        # No step changes a parameter by more than a factor of e**2.
+        self.steps = [d * min(1.0, 2.0 / (np.abs(d).max() + 1e-300)) * 2.0**-k for d in directions for k in range(16)]
+        return [self.theta + step for step in self.steps]
+
+    def climb(self, values: np.ndarray, tol: float) -> None:
+        """Go to the best point of the ladder. Ends at a maximum, or where a likelihood that rises towards a limit has reached it."""
+        k, small = int(np.argmax(values)), np.abs(self.gradient).max() < 1e-3
+        if values[k] <= self.best:
+            self.finished = small or self.h < 1e-7
+            self.h /= 10
+            return
+        gain = (values[k] - self.best) / max(1.0, abs(values[k]))
+        self.theta, self.best = self.theta + self.steps[k], values[k]
+        self.flat = self.flat + 1 if gain < 1e-7 else 0
+        self.finished = (gain < tol and small) or self.flat >= 4
+
+
+def _evaluate(table: DataFrame, loglik, columns: list[str], group: str | None, points: dict[object, list[np.ndarray]]) -> dict[object, np.ndarray]:
+    """Σ w × LL of each group at each of its log-parameter points, all in one distributed job.
+
+    Each task evaluates the points over its rows with NumPy and returns one
     partial sum per point; only those sums (a bounded number) are combined.
     """
-    params = [tuple(float(v) for v in np.exp(p)) for p in points]
+    keys = list(points)
+    params = [[tuple(float(v) for v in np.exp(p)) for p in points[key]] for key in keys]
 
     def partial(batches):
-        acc = np.zeros(len(params))
+        acc = [np.zeros(len(own)) for own in params]
         for pdf in batches:
-            cols = [pdf[c].to_numpy(dtype=float) for c in columns]
-            w = pdf["w"].to_numpy(dtype=float)
-            with np.errstate(all="ignore"):
-                for i, prm in enumerate(params):
-                    acc[i] += float(np.sum(w * loglik(*cols, *prm)))
-        yield pd.DataFrame({"pid": np.arange(len(params), dtype=np.int32), "ll": acc})
-
-    sums = (
-        table.select(*columns, "w").mapInPandas(partial, "pid int, ll double")
-        .groupBy("pid").agg(F.sum("ll").alias("ll")).collect()
-    )
-    out = np.full(len(points), -np.inf)
+            for g, (key, own) in enumerate(zip(keys, params)):
+                rows = pdf if group is None else pdf[pdf[group] == key]
+                cols = [rows[c].to_numpy(dtype=float) for c in columns]
+                w = rows["w"].to_numpy(dtype=float)
+                with np.errstate(all="ignore"):
+                    for i, prm in enumerate(own if len(w) else ()):
+                        acc[g][i] += float(np.sum(w * loglik(*cols, *prm)))
+        sizes = [len(a) for a in acc]
+        numbers = {"g": np.repeat(np.arange(len(acc), dtype=np.int32), sizes), "pid": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])}
+        yield pd.DataFrame(numbers | {"ll": np.concatenate(acc)})
+
+    kept = [*columns, "w"] if group is None else [*columns, "w", group]
+    sums = table.select(*kept).mapInPandas(partial, "g int, pid int, ll double").groupBy("g", "pid").agg(F.sum("ll").alias("ll")).collect()
+    out = {key: np.full(len(points[key]), -np.inf) for key in keys}
     for row in sums:
         if row["ll"] is not None and math.isfinite(row["ll"]):
-            out[row["pid"]] = row["ll"]
+            out[keys[row["g"]]][row["pid"]] = row["ll"]
     return out
 
 
-def maximize_log_likelihood(table: DataFrame, loglik, columns: list[str], start: list[float], max_iter: int = 200,
-                            tol: float = 1e-11) -> tuple[np.ndarray, float]:
-    """Maximise Σ w × loglik(params) over positive parameters by damped Newton steps.
+def maximize_log_likelihoods(table: DataFrame, loglik, columns: list[str], start: list[float], groups: list, group: str | None = None,
+                             max_iter: int = 400, tol: float = 1e-11) -> dict[object, tuple[np.ndarray, float]]:
+    """Maximise Σ w × loglik(params) over positive parameters, for every group of rows on its own but all at once.
 
-    Works in log-parameter space. Each step evaluates a finite-difference
-    stencil (gradient and Hessian) in one job, then a ladder of step lengths
-    along the Newton and the gradient direction in another; the data never
-    leaves the executors.
+    ``groups`` lists the values of column ``group``. Each step takes two jobs
+    for all groups together: one for gradients and Hessians, one for the
+    lengths of the steps; the data never leaves the executors. A fit that
+    doesn't end within ``max_iter`` steps is an error.
     """
-    n = len(start)
-    theta = np.log(np.array(start, dtype=float))
-    eye = np.eye(n)
-    h = 1e-4
-    best = _evaluate(table, loglik, columns, [theta])[0]
-    pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
+    fits = {key: _Ascent(start) for key in groups}
     for _ in range(max_iter):
-        pts = [theta]
-        for i in range(n):
-            pts += [theta + h * eye[i], theta - h * eye[i]]
-        for i, j in pairs:
-            pts += [theta + h * (eye[i] + eye[j]), theta - h * (eye[i] + eye[j])]
-        vals = _evaluate(table, loglik, columns, pts)
-        f0 = vals[0]
-        grad = np.array([(vals[1 + 2 * i] - vals[2 + 2 * i]) / (2 * h) for i in range(n)])
-        hess = np.zeros((n, n))
-        for i in range(n):
-            hess[i, i] = (vals[1 + 2 * i] - 2 * f0 + vals[2 + 2 * i]) / h ** 2
-        base = 1 + 2 * n
-        for k, (i, j) in enumerate(pairs):
-            fpp, fmm = vals[base + 2 * k], vals[base + 1 + 2 * k]
-            hess[i, j] = hess[j, i] = (fpp + fmm - 2 * f0 - h ** 2 * (hess[i, i] + hess[j, j])) / (2 * h ** 2)
-        if not np.all(np.isfinite(grad)) or not np.all(np.isfinite(hess)):
-            grad = np.nan_to_num(grad)
-            hess = -np.eye(n)
-        directions = [grad / (np.linalg.norm(grad) + 1e-300)]
-        neg_h = -hess
-        lam = 0.0
-        for _ in range(40):
-            try:
-                newton = np.linalg.solve(neg_h + lam * eye, grad)
-                if np.all(np.isfinite(newton)) and newton @ grad > 0:
-                    directions.insert(0, newton)
-                    break
-            except np.linalg.LinAlgError:
-                pass
-            lam = max(4 * lam, 1e-4 * (1 + np.abs(np.diag(neg_h)).max()))
-        # Both directions are tried in one job, over a ladder of step lengths (at most 2 in log space).
-        scales = [2.0 ** -k for k in range(16)]
-        steps = [d * min(1.0, 2.0 / (np.abs(d).max() + 1e-300)) * sc for d in directions for sc in scales]
-        cand = _evaluate(table, loglik, columns, [theta + st for st in steps])
-        k = int(np.argmax(cand))
-        if cand[k] <= f0:
-            if np.abs(grad).max() < 1e-3 or h < 1e-7:
-                break
-            h /= 10
-            continue
-        improvement = cand[k] - f0
-        theta = theta + steps[k]
-        best = cand[k]
-        if improvement < tol * max(1.0, abs(best)) and np.abs(grad).max() < 1e-3:
-            break
-    return np.exp(theta), float(best)
+        active = {key: fit for key, fit in fits.items() if not fit.finished}
+        if not active:
+            return {key: (np.exp(fit.theta), float(fit.best)) for key, fit in fits.items()}
+        values = _evaluate(table, loglik, columns, group, {key: fit.stencil() for key, fit in active.items()})
+        values = _evaluate(table, loglik, columns, group, {key: fit.ladder(values[key]) for key, fit in active.items()})
+        for key, fit in active.items():
+            fit.climb(values[key], tol)
+    raise ArithmeticError(f"no maximum of the likelihood was found in {max_iter} steps")
+
+
+def maximize_log_likelihood(table: DataFrame, loglik, columns: list[str], start: list[float], max_iter: int = 400,
+                            tol: float = 1e-11) -> tuple[np.ndarray, float]:
+    """As ``maximize_log_likelihoods``, for all rows of ``table`` as one group."""
+    return maximize_log_likelihoods(table, loglik, columns, start, [None], None, max_iter, tol)[None]
 
 
 def fit_bgnbd(patterns: DataFrame) -> dict[str, float]:
@@ -220,9 +240,7 @@ def fit_bgnbd(patterns: DataFrame) -> dict[str, float]:
     # The optimiser reads the patterns many times: materialise them once.
     patterns = patterns.checkpoint(eager=True)
 
-    (r, alpha, a, b), best = maximize_log_likelihood(
-        patterns, bgnbd_log_likelihood, ["x", "tx", "T"], [0.5, 10.0, 0.8, 2.0]
-    )
+    (r, alpha, a, b), best = maximize_log_likelihood(patterns, bgnbd_log_likelihood, ["x", "tx", "T"], BGNBD_START)
     return {"r": float(r), "alpha": float(alpha), "a": float(a), "b": float(b), "log_likelihood": best}
 
 
@@ -231,7 +249,7 @@ def bgnbd_fit(silver: Silver, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     return silver.spark.createDataFrame([params]).select("r", "alpha", "a", "b", "log_likelihood")
 
 
-def _conditional_expected(pdf, t: float):
+def conditional_expected(pdf, t: float):
     """Equation 10 of the BG/NBD paper, vectorised over a pandas batch.
 
     By Euler's transformation the hypergeometric term has two forms,
@@ -269,7 +287,7 @@ def expected_purchases_frame(cal: DataFrame, params: DataFrame, t: float) -> Dat
 
     def batches(it):
         for pdf in it:
-            yield pd.DataFrame({"customer_id": pdf["customer_id"], "expected": _conditional_expected(pdf, t)})
+            yield pd.DataFrame({"customer_id": pdf["customer_id"], "expected": conditional_expected(pdf, t)})
 
     return joined.mapInPandas(batches, "customer_id bigint, expected double")
 
@@ -346,7 +364,7 @@ def fit_gamma_gamma(spend: DataFrame) -> dict[str, float]:
         .checkpoint(eager=True)
     )
 
-    (p, q, gamma), best = maximize_log_likelihood(rows, gamma_gamma_log_likelihood, ["x", "m"], [2.0, 3.0, 100.0])
+    (p, q, gamma), best = maximize_log_likelihood(rows, gamma_gamma_log_likelihood, ["x", "m"], GAMMA_GAMMA_START)
     return {"p": float(p), "q": float(q), "gamma": float(gamma), "log_likelihood": best}
 
 

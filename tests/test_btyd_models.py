@@ -79,7 +79,7 @@ def test_conditional_expectation_against_direct_series():
     r, alpha, a, b, t = 0.3, 5.0, 1.7, 3.2, 91.0
     pdf = pd.DataFrame({"x": [0, 2, 7], "tx": [0, 30, 200], "T": [100, 150, 400],
                         "r": r, "alpha": alpha, "a": a, "b": b})
-    got = btyd._conditional_expected(pdf, t)
+    got = btyd.conditional_expected(pdf, t)
     for i, (x, tx, T) in enumerate(zip(pdf.x, pdf.tx, pdf["T"])):
         z = t / (alpha + T + t)
         aa, bb, cc = r + x, b + x, a + b + x - 1

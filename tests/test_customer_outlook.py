@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import jobs
 from cartwheel.operators.publish import commit, read_published, table_path, write_table
-from cartwheel.plans.btyd import _conditional_expected, btyd_calibration, btyd_holdout, p_alive_expr
+from cartwheel.plans.btyd import conditional_expected, btyd_calibration, btyd_holdout, p_alive_expr
 from cartwheel.plans.customers import rfm_segments
 from cartwheel.plans.discovery import value_profile
 from cartwheel.plans.profiling import margin_profile
@@ -80,7 +80,7 @@ def test_expected_purchases_stand_beside_the_observed(spark):
 def test_expected_purchases_when_all_customers_leave_alike():
     """With very large a and b each purchase is the last one with the same chance p."""
     p, t, rows = 0.2, 91.0, {"x": [0.0, 3.0], "tx": [0.0, 200.0], "T": [300.0, 250.0], "r": [0.4] * 2, "alpha": [90.0] * 2}
-    found = _conditional_expected(pd.DataFrame(rows | {"a": [p * 1e7] * 2, "b": [(1 - p) * 1e7] * 2}), t)
+    found = conditional_expected(pd.DataFrame(rows | {"a": [p * 1e7] * 2, "b": [(1 - p) * 1e7] * 2}), t)
     for x, tx, age, r, alpha, got in zip(*rows.values(), found):
         alive = 1 / (1 + p / (1 - p) * ((alpha + age) / (alpha + tx)) ** (r + x)) if x else 1
         assert got == pytest.approx(alive / p * (1 - ((alpha + age) / (alpha + age + p * t)) ** (r + x)), rel=1e-4)
