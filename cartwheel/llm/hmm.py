@@ -217,6 +217,16 @@ def train(texts: DataFrame, number: int) -> Markov:
     return model
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """``numbers`` in the fewest bytes each that hold them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _widened(raw: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_narrow`` made."""
+    return np.frombuffer(raw, f"u{max(1, len(raw) // max(1, count))}")
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: their different words with classes and learned counts, and which text holds each how often."""
     task = TaskContext.get().partitionId() << 32
@@ -229,7 +239,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times = np.unique(inverse * len(row_keys) + row_of_word, return_counts=True)
         word_of, row_of = np.divmod(pairs, len(row_keys))
         spans = np.bincount(word_of, minlength=len(words))
-        columns = [words, np.concatenate(classes)[index], learned, spans.astype(np.uint32), row_of.astype(np.uint32), times.astype(np.uint32), row_keys]
+        columns = [words, np.concatenate(classes)[index], learned, spans.astype(np.uint32), _narrow(row_of), _narrow(times), row_keys]
         arrays = [pa.array([task + number]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)]
         return pa.RecordBatch.from_arrays(arrays, ["block", "words", "classes", "learned", "spans", "rows", "times", "keys"])
 
@@ -266,7 +276,8 @@ def _block_sums(block: pa.Table, counts: pa.Table) -> pa.Table:
     """For each text of a block: its words, those that were learned, and the sum of log10(count + 1)."""
     found = []
     for spans, rows, times, keys in zip(*(block[c].to_pylist() for c in ("spans", "rows", "times", "keys"))):
-        spans, rows, times, keys = np.frombuffer(spans, np.uint32), np.frombuffer(rows, np.uint32), np.frombuffer(times, np.uint32), np.frombuffer(keys, np.int64)
+        spans, keys = np.frombuffer(spans, np.uint32), np.frombuffer(keys, np.int64)
+        rows, times = (_widened(x, int(spans.sum())) for x in (rows, times))
         known = np.zeros(len(spans))
         known[counts["at"].to_numpy()] = counts["n"].to_numpy()
         sums = [np.bincount(rows, times * np.repeat(x, spans), len(keys)) for x in (np.ones(len(spans)), known > 0, np.log10(known + 1))]
