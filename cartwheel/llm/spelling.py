@@ -6,8 +6,9 @@ first, and its first three make its prefix. Among these, two that don't overlap
 are its pivots, chosen by dynamic programming so that they are as rare as
 possible. One edit can destroy only one pivot. So of two near words, the one
 whose prefix ends earlier has a pivot in the other's prefix, at most one place
-away. An index from gram, word length and place to words finds such pairs, and
-a distance computation verifies them.
+away. As the edit lies on one side of that gram, the other side is equal too. An
+index from gram and side to words finds such pairs, and a distance computation
+verifies them.
 
 There are at most as many letter pairs as the square of the alphabet, so their
 counts can be sent to every task.
@@ -34,23 +35,14 @@ MIN_LETTERS, MIN_COUNT = 5, 3
 SLIP = 97
 _HELD_WORDS = 200_000
 _PREFIX = 3
-#: (other word's length, its place of the shared gram), relative to this word's, after one edit.
-_SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
-
-
-def slipped(doc_id: object, word: str) -> str:
-    """``word`` without one letter, if the hash of document and word is divisible by 97."""
-    h = zlib.crc32(f"{'' if doc_id is None else doc_id}:{word}".encode())
-    if h % SLIP:
-        return word
-    at = h % len(word)
-    return word[:at] + word[at + 1 :]
 
 
 def count_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(word, n): how often each run of letters occurs in all texts, some with a slip of the pen.
+    """(word, n): how often each run of letters occurs in all texts, with A-Z lower-cased.
 
-    Null texts have no words; a null id counts as an empty one.
+    Some have a slip of the pen: a word loses a letter in the documents where the
+    hash of the document's id and the word is divisible by 97. Null texts have no
+    words; a null id counts as an empty one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +55,15 @@ def count_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
         for batch in batches:
             for key, body in zip(batch["id"].to_pylist(), batch["text"]):
+                start = zlib.crc32(f"{key or ''}:".encode())
                 for word, n in Counter(WORD.findall(body.as_py() or "")).items():
-                    total[slipped(key, word.translate(_LOWER))] += n
+                    if not word.islower():
+                        word = word.translate(_LOWER)
+                    h = zlib.crc32(word.encode(), start)
+                    if h % SLIP == 0:
+                        at = h % len(word)
+                        word = word[:at] + word[at + 1 :]
+                    total[word] += n
                 if len(total) >= _HELD_WORDS:
                     yield flush()
         yield flush()
@@ -120,13 +119,11 @@ def _letter_pairs(word: str) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near): all pairs of different ``words``, of four letters or more, one edit apart; both ways round."""
     grams = _grams(words)
-    shifts = F.array(*(F.struct(F.lit(length).alias("length"), F.lit(place).alias("place")) for length, place in _SHIFTS))
-    pivots = grams.where("pivot").select("word", "gram", "last", "length", "place", F.explode(shifts).alias("shift")).select(
-        "word", "gram", F.col("last").alias("own_last"),
-        (F.col("length") + F.col("shift.length")).alias("length"), (F.col("place") + F.col("shift.place")).alias("place"),
-    )
-    index = grams.select(F.col("word").alias("near"), "gram", "length", "place", "last")
-    met = pivots.join(index, ["gram", "length", "place"]).where("own_last <= last AND word != near")
+    left, right = F.expr("substring(word, 1, place)"), F.expr("substring(word, place + 3)")
+    sides = F.explode(F.array(F.xxhash64("gram", F.lit("left"), left), F.xxhash64("gram", F.lit("right"), right)))
+    pivots = grams.where("pivot").select("word", sides.alias("side"), F.col("last").alias("own_last"), F.col("length").alias("own_length"))
+    index = grams.select(F.col("word").alias("near"), sides.alias("side"), "last", "length")
+    met = pivots.join(index, "side").where("own_last <= last AND abs(own_length - length) <= 1 AND word != near")
     pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
