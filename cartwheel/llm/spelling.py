@@ -6,8 +6,8 @@ first, and its first three make its prefix. Among these, two that don't overlap
 are its pivots, chosen by dynamic programming so that they are as rare as
 possible. One edit can destroy only one pivot. So of two near words, the one
 whose prefix ends earlier has a pivot in the other's prefix, at most one place
-away. As the edit lies on one side of that gram, the other side is equal too. An
-index from gram and side to words finds such pairs, and a distance computation
+away. The edit also leaves the first or the last half of a word as it is. An
+index from gram and half to words finds such pairs, and a distance computation
 verifies them.
 
 There are at most as many letter pairs as the square of the alphabet, so their
@@ -119,13 +119,21 @@ def _letter_pairs(word: str) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near): all pairs of different ``words``, of four letters or more, one edit apart; both ways round."""
     grams = _grams(words)
-    left, right = F.expr("substring(word, 1, place)"), F.expr("substring(word, place + 3)")
-    sides = F.explode(F.array(F.xxhash64("gram", F.lit("left"), left), F.xxhash64("gram", F.lit("right"), right)))
-    pivots = grams.where("pivot").select("word", sides.alias("side"), F.col("last").alias("own_last"), F.col("length").alias("own_length"))
-    index = grams.select(F.col("word").alias("near"), sides.alias("side"), "last", "length")
-    met = pivots.join(index, "side").where("own_last <= last AND abs(own_length - length) <= 1 AND word != near")
-    pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    # A pair is met under the length of its shorter word, which is this word's own or one less.
+    halves = F.explode(F.array(*(
+        F.struct(shorter.alias("shorter"), F.xxhash64("gram", shorter, F.lit(name), half).alias("half"))
+        for shorter in (F.col("length"), F.col("length") - 1)
+        for name, half in (("first", F.left("word", F.floor(shorter / 2))), ("last", F.right("word", F.floor(shorter / 2))))
+    )))
+    held = grams.withColumn("h", halves).select("*", "h.*").drop("h")
+    pivots = held.where("pivot").select("word", "half", "shorter", *(F.col(c).alias(f"own_{c}") for c in ("last", "length", "place")))
+    index = held.select(F.col("word").alias("near"), "half", "last", "length", "place")
+    met = pivots.join(index, "half").where(
+        "own_last <= last AND shorter = least(own_length, length) AND abs(own_place - place) <= 1 AND word != near"
+    )
+    pairs = met.where(F.levenshtein("word", "near", 1) == 1)
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.inline(both)).distinct()
 
 
 def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
