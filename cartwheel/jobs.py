@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.publish import commit, new_run_id, table_path, write_table
 from cartwheel.operators.ranking import materialize
+from cartwheel.operators.rules import union_all
 from cartwheel.plans import (
-    basket, btyd, calendar, cohorts, cube, customers, discovery, equity, gold, history, loads, orders, profiling, propensity, sales,
+    basket, btyd, calendar, cohorts, cube, column_rules, customers, discovery, equity, gold, history, loads, orders, profiling, propensity, sales,
     segment_history,
 )
 from cartwheel.plans.calendar import dim_date_for
@@ -312,6 +313,14 @@ def silver_fk_report(spark, source_dir):
     return loads.silver_fk_report(silver_of(spark, source_dir))
 
 
+def silver_column_rules(spark, source_dir, report_root: str | None = None):
+    """Counts per column, published beside a list of the rows that break a rule."""
+    tables = silver_of(spark, source_dir).tables()
+    broken = union_all([column_rules.column_rule_violations(name, df, loads.silver_key(name)) for name, df in tables.items()])
+    reports = {"silver_column_rules": column_rules.silver_column_rules(tables), "column_rule_violations": broken}
+    return _published(spark, report_root or output_root(spark, "silver_column_rules"), reports)[0]
+
+
 def silver_load(spark, source_dir, silver_root: str | None = None):
     out, _ = loads.silver_load(silver_of(spark, source_dir), silver_root or output_root(spark, "silver"))
     return out

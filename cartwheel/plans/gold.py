@@ -499,10 +499,9 @@ def gold_row_reconcile(g: GoldTables) -> DataFrame:
     for name, gold, silver in pairs:
         gold_count = _count_row(name, gold, "gold_rows")
         if silver is None:
-            silver_count = gold_count.select("gold_table", F.lit(None).cast("bigint").alias("silver_rows"))
+            rows.append(gold_count.withColumn("silver_rows", F.lit(None).cast("bigint")))
         else:
-            silver_count = _count_row(name, silver, "silver_rows")
-        rows.append(gold_count.join(silver_count, "gold_table"))
+            rows.append(gold_count.join(_count_row(name, silver, "silver_rows"), "gold_table"))
     return union_all(rows).select(
         "gold_table", "gold_rows", "silver_rows", (F.col("gold_rows") - F.col("silver_rows")).alias("diff")
     )

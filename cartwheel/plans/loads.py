@@ -236,7 +236,7 @@ def gate_passes(silver: Silver) -> bool:
     return not bad
 
 
-def _silver_key(name: str) -> list[str]:
+def silver_key(name: str) -> list[str]:
     return [k.replace("business_entity_id", "businessentity_id") for k in PRIMARY_KEYS[SILVER_SOURCES[name]]]
 
 
@@ -254,7 +254,7 @@ def silver_violations(tables: dict[str, DataFrame]) -> DataFrame:
         if broken:
             found.append(df.select(
                 F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*_silver_key(name))).alias("row_key"),
+                F.to_json(F.struct(*silver_key(name))).alias("row_key"),
                 F.array_compact(F.array(*broken)).alias("rules"),
             ).where(F.size("rules") > 0))
     return union_all(found)
@@ -282,7 +282,7 @@ def silver_load(silver: Silver, silver_root: str, load_ts: dt.datetime | None =
     write_table(silver_violations(written), path)
     flagged = {r["table_name"]: r["count"] for r in spark.read.parquet(path).groupBy("table_name").count().collect()}
     repeats = union_all([
-        key_repeat_summary(df, _silver_key(name)).select(F.lit(name).alias("name"), "duplicate_keys")
+        key_repeat_summary(df, silver_key(name)).select(F.lit(name).alias("name"), "duplicate_keys")
         for name, df in written.items()
     ])
     report.failures = {r["name"]: f"{r['duplicate_keys']} repeated keys" for r in repeats.where("duplicate_keys > 0").collect()}
@@ -362,6 +362,15 @@ def silver_row_reconcile(silver: Silver) -> DataFrame:
 DIMENSIONS = ("dim_territory", "dim_product", "dim_specialoffer", "dim_salesreason", "dim_customer")
 FACTS = ("fact_sales", "fact_salesreason", "fact_customer_analytics", "fact_customer_cohort", "fact_customer_btyd_inputs")
 
+#: The columns that name a row of each gold table.
+GOLD_KEYS = {
+    "dim_date": ["date_key"], "dim_territory": ["territory_key"], "dim_product": ["product_key"],
+    "dim_specialoffer": ["specialoffer_key"], "dim_salesreason": ["salesreason_key"], "dim_customer": ["customer_key"],
+    "fact_sales": ["sales_key"], "fact_salesreason": ["sales_key", "salesreason_key"],
+    "fact_customer_analytics": ["customer_analytics_key"], "fact_customer_cohort": ["cohort_month", "period_number"],
+    "fact_customer_btyd_inputs": ["btyd_key"],
+}
+
 
 def _gold_foreign_keys(t: dict[str, DataFrame]) -> DataFrame:
     """The eleven gold foreign keys; null child keys pass."""
@@ -434,13 +443,19 @@ def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None
         "missing_keys": F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in keys])),
     })
     complete = F.size("missing_keys") == 0
-    written["fact_sales"] = store("fact_sales", sales.where(complete).drop("missing_keys"), ["order_month"])
+    # Lines of a month come together before they are written, large months in several files.
+    by_month = sales.where(complete).drop("missing_keys").hint("rebalance", "order_month")
+    written["fact_sales"] = store("fact_sales", by_month, ["order_month"])
     quarantined = write_table(sales.where(~complete), table_path(gold_root, report.run_id, "fact_sales_quarantine"))
     gold._memo["fact_sales"] = written["fact_sales"]
     for name in FACTS[1:]:
         written[name] = store(name, getattr(gold, name).withColumn("dwh_load_date", ts))
 
-    problems = _gold_foreign_keys(written).filter(F.col("n") > 0).collect()
+    repeated = union_all([
+        key_repeat_summary(written[name].select(*keys), keys).select(F.lit(f"{name}: repeated {', '.join(keys)}").alias("rule"), F.col("surplus_rows").alias("n"))
+        for name, keys in GOLD_KEYS.items()
+    ])
+    problems = _gold_foreign_keys(written).unionByName(repeated).filter(F.col("n") > 0).collect()
     if problems:
         report.failures = {r["rule"]: f"{r['n']} rows" for r in problems}
         log.warning("gold validation failed, nothing published: %s", report.failures)
