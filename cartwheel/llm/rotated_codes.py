@@ -67,7 +67,8 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     """Codes and correction numbers for every vector that can be compared.
 
     Vectors that are null, zero or hold a null or non-finite component take no
-    part. Vectors of several lengths may be mixed.
+    part. Vectors of several lengths may be mixed. The index holds each vector
+    divided by a power of two.
     """
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("id"),
@@ -82,13 +83,20 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for d, batch in _by_length(whole):
-                codes, correction = encode(_matrix(batch["vector"], d), rotation(d))
-                columns = [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(correction)]
+                vectors = _scaled(_matrix(batch["vector"], d))
+                codes, correction = encode(vectors, rotation(d))
+                lists = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, d, dtype=np.int32), vectors.ravel())
+                columns = [batch["id"], batch["at"], lists, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(correction)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "at", "vector", "code", "correction"])
 
     return stored(rows.mapInArrow(add_codes, _INDEX))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector divided by a power of two, so that no square overflows or vanishes. Angles stay exactly the same."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     """(length, rows) for each length of vectors in ``batch``."""
     lengths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
