@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartwheel.llm.stages import stored
+from cartwheel.llm.stages import free_name, stored
 from cartwheel.llm.words import text_slices
 
 #: A cut has the smallest hash within so many bytes on either side; chunks have about twice the length.
@@ -133,26 +133,25 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``removed_bytes``.
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed_bytes: str = "removed_bytes") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and their length in the column ``removed_bytes``.
 
     All rows stay, also those of which nothing is left; other columns stay as
-    they are. A null text stays null. Rows that are equal in id and text count
+    they are, but one that is called like the added column is replaced by it. A null text stays null. Rows that are equal in id and text count
     as one document and keep the same parts. Digests have 64 bits; a passage
     has several chunks, so a chance match cuts nothing but a single very long
     chunk, about once in 10**19 pairs.
     """
-    marked = docs.withColumn("_row_key", _row_key(doc_id, text)).join(
-        repeated_chunks(docs, doc_id, text).withColumnsRenamed({"row_key": "_row_key", "repeated": "_repeated"}),
-        "_row_key",
-        "left",
-    )
-    names, schema = docs.columns, StructType([*docs.schema.fields, StructField("removed_bytes", LongType())])
+    docs = docs.select([c for c in docs.columns if c.lower() != removed_bytes.lower()])
+    key, numbers = free_name(docs, "_row_key"), free_name(docs, "_repeated")
+    found = repeated_chunks(docs, doc_id, text).withColumnsRenamed({"row_key": key, "repeated": numbers})
+    marked = docs.withColumn(key, _row_key(doc_id, text)).join(found, key, "left")
+    names, schema = docs.columns, StructType([*docs.schema.fields, StructField(removed_bytes, LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch[text].to_pylist(), [0] * batch.num_rows
-            repeated = batch["_repeated"]
+            repeated = batch[numbers]
             for row in np.flatnonzero(repeated.is_valid().to_numpy(zero_copy_only=False)):
                 raw, kept, at = texts[row].encode(), [], 0
                 for start, end in repeated_runs(np.frombuffer(raw, np.uint8), repeated[row].as_py()):

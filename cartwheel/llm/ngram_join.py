@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.stages import stored, sum_parts, summed
+from cartwheel.llm.stages import free_name, stored, sum_parts, summed
 from cartwheel.llm.words import hashed_words, mixed, shingles, text_slices
 
 _SKETCH_BITS = 18
@@ -397,5 +397,6 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     alone = F.when(F.col("n") == 0, F.col("row_key"))
     kept = _components(docs, doc_id, text).groupBy("component", alone.alias("alone"))
-    kept = kept.agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", _row_key(doc_id, text)).join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    key = free_name(docs, "_row_key")
+    kept = kept.agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select(F.col("first.row_key").alias(key))
+    return docs.withColumn(key, _row_key(doc_id, text)).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

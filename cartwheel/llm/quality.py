@@ -21,8 +21,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from cartwheel.llm.words import Texts, hashed_words, text_slices
 
 PASSAGE_WORDS = 64
-#: A longer text has longer passages rather than more of them.
-MOST_PASSAGES = 1024
 #: Labelled documents to learn from, taken by a hash of their id.
 SAMPLE_DOCUMENTS = 4096
 KEPT_FROM = 0.3
@@ -41,12 +39,11 @@ def passage_signs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Signs of each passage, and where each text's passages begin; a text without words has one of zeros."""
     words = hashed_words(texts)
     n = np.diff(words.bounds)
-    size = np.maximum(PASSAGE_WORDS, -(-n // MOST_PASSAGES))
-    count = np.maximum(1, -(-n // size))
+    count = np.maximum(1, -(-n // PASSAGE_WORDS))
     bounds = np.concatenate([[0], np.cumsum(count)])
     number = np.arange(bounds[-1]) - np.repeat(bounds[:-1], count)
-    first = np.repeat(words.bounds[:-1], count) + number * np.repeat(size, count)
-    last = np.minimum(first + np.repeat(size, count), np.repeat(words.bounds[1:], count))
+    first = np.repeat(words.bounds[:-1], count) + number * PASSAGE_WORDS
+    last = np.minimum(first + PASSAGE_WORDS, np.repeat(words.bounds[1:], count))
     held = np.maximum(1, last - first)
 
     def total(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,7 +137,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: in
     """A model from at most ``sample`` labelled documents for whose ``doc_id`` ``usable`` holds.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; null: no label).
-    Without labelled documents every text gets a score of a half or so.
+    Without labelled documents every text gets a score of a half or so. Of rows
+    that repeat a labelled id one is learned from, always the same.
     """
     known = labels.where(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -151,11 +149,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: in
             for texts in text_slices(batch["text"]):
                 found, bounds = passage_signs(texts)
                 bags = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch["quality"].slice(texts.first_row, len(texts)), pa.array(bags, pa.binary())], ["quality", "bag"])
+                own = batch.slice(texts.first_row, len(texts))
+                yield pa.RecordBatch.from_arrays([own["doc_id"], own["quality"], pa.array(bags, pa.binary())], schema.names)
 
     # The sample's ids are few, whatever the input, so they go to every task and no text is shuffled.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
-    found = rows.mapInArrow(signs, "quality int, bag binary").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL("quality int, bag binary")])
+    found = rows.mapInArrow(signs, schema).groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("bag").alias("bag")).collect()
+    found.sort(key=lambda r: r["doc_id"])
     model = AttentionModel()
     if not found:
         return model
@@ -168,8 +169,9 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") ->
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.3 on) instead of ``text``.
 
     A null or empty text is one empty passage and gets its score like any other.
+    Columns of ``docs`` that are called like the added ones are replaced by them.
     """
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = [f for f in docs.schema.fields if f.name.lower() not in (text.lower(), "score", "predicted")]
     schema = StructType([*kept, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +184,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") ->
 
 
 def keep_good(docs: DataFrame, model: AttentionModel, text: str = "text") -> DataFrame:
-    """The documents whose score is 0.3 or more, with all their columns."""
+    """The documents whose score is 0.3 or more, with all their columns; repeated rows stay or go together."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,6 +27,14 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sum_parts(total: np.ndarray, slots: int = 16) -> pd.DataFrame:
     """One task's array as rows for ``summed``: equal pieces of float64 numbers."""
     pieces = np.array_split(np.asarray(total, np.float64).ravel(), slots)

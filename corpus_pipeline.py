@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, source_dir) and returns what it keeps, with all
-columns; the last one returns the places of the documents' tokens in training
+columns, whatever their names; null texts count as empty ones; the last one returns the places of the documents' tokens in training
 sequences. ``run`` writes each stage's result and reads it again for the next.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import chunk_dedup, decontaminate, ngram_join, packing, quality, queries
-from cartwheel.llm.stages import stored
+from cartwheel.llm.stages import free_name, stored
 from cartwheel.llm.tokens import read_ranks
 
 
@@ -27,10 +27,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Passages that stand in an earlier document go, and documents of which nothing is left."""
-    cut = chunk_dedup.remove_repeats(docs)
-    changed = F.col("removed_bytes") > 0
-    cut = cut.where(~changed | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    removed = free_name(docs, "removed_bytes")
+    changed = F.col(removed) > 0
+    cut = chunk_dedup.remove_repeats(docs, removed_bytes=removed).where(~changed | (F.trim("text") != ""))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return cut.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
