@@ -1,4 +1,4 @@
-"""Exact global ranks and equal-count tiles without a single-partition window.
+"""Exact global ranks and running totals without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition moves every row to one task. Here
 rows are range-partitioned on the (unique) sort key, sorted within each
@@ -112,17 +112,3 @@ def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:
         .otherwise(r + F.floor((rank - 1 - big) / F.greatest(q, F.lit(1))) + 1)
         .cast("int")
     )
-
-
-def equal_count_tiles(
-    df: DataFrame,
-    order_by: list[Column | str],
-    tiles: int,
-    tile_col: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``tile_col``: the equal-count tile of each row in ``order_by`` order."""
-    ranked = global_rank(df, order_by, "_tile_rank", num_partitions, total_col="_tile_total")
-    return ranked.withColumn(
-        tile_col, tile_of_rank(F.col("_tile_rank"), F.col("_tile_total"), tiles)
-    ).drop("_tile_rank", "_tile_total")

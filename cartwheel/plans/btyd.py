@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide
-from cartwheel.operators.ranking import equal_count_tiles
+from cartwheel.operators.selection import equal_count_tiles
 from cartwheel.plans.orders import customer_risk
 from cartwheel.plans.sales import order_lines
 from cartwheel.plans.silver import Silver
@@ -433,10 +433,7 @@ def churn_risk_scores(silver: Silver) -> DataFrame:
     scaled to 0–1, banded Low, Medium or High.
     """
     base = customer_risk(silver).withColumn("dp", F.coalesce("discount_proxy", F.lit(0)).cast("decimal(10,6)"))
-    cid = F.col("customer_id").asc()
-    s = equal_count_tiles(base, [F.col("recency").asc(), cid], 5, "recency_tile")
-    s = equal_count_tiles(s, [F.col("order_count").asc(), cid], 5, "frequency_tile")
-    s = equal_count_tiles(s, [F.col("dp").asc(), cid], 5, "discount_tile")
+    s = equal_count_tiles(base, "customer_id", {"recency": "recency_tile", "order_count": "frequency_tile", "dp": "discount_tile"}, 5)
     score = ((F.col("recency_tile") - 1) + (5 - F.col("frequency_tile")) + (F.col("discount_tile") - 1)) / F.lit(12.0)
     return s.select(
         "customer_id", "recency", "order_count", "discount_proxy",

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide, line_cost, line_total, round_half_up
-from cartwheel.operators.ranking import equal_count_tiles, materialize
+from cartwheel.operators.ranking import materialize
+from cartwheel.operators.selection import equal_count_tiles
 from cartwheel.plans.silver import Silver
 
 
@@ -187,10 +188,7 @@ def rfm_scores_from(m: DataFrame, tiles: int = 5) -> DataFrame:
         F.when(F.col("total_orders") > 0, divide("total_revenue", "total_orders", 6, 24))
         .otherwise(F.lit(0)).cast("decimal(24,6)").alias("monetary6"),
     )
-    cid = F.col("customer_id").asc()
-    scored = equal_count_tiles(base, [F.col("recency").asc_nulls_first(), cid], tiles, "r_tile")
-    scored = equal_count_tiles(scored, [F.col("frequency").asc_nulls_first(), cid], tiles, "f_score")
-    scored = equal_count_tiles(scored, [F.col("monetary6").asc_nulls_first(), cid], tiles, "m_score")
+    scored = equal_count_tiles(base, "customer_id", {"recency": "r_tile", "frequency": "f_score", "monetary6": "m_score"}, tiles)
     r = (F.lit(tiles + 1) - F.col("r_tile")).cast("int")
     return scored.select(
         "customer_id", "recency", "frequency",
@@ -281,9 +279,9 @@ def segment_distribution_from(analytics: DataFrame) -> DataFrame:
 def revenue_concentration(silver: Silver, tiles: int = 10) -> DataFrame:
     """Customers in equal-count revenue deciles (1 = top) with revenue share and cumulative share."""
     m = customer_metrics(silver).select(
-        "customer_id", F.coalesce("total_revenue", F.lit(0)).cast("decimal(38,6)").alias("rev")
+        "customer_id", F.coalesce("total_revenue", F.lit(0)).cast("decimal(37,6)").alias("rev")
     )
-    tiled = equal_count_tiles(m, [F.col("rev").desc(), F.col("customer_id").asc()], tiles, "decile")
+    tiled = equal_count_tiles(m.withColumn("loss", -F.col("rev")), "customer_id", {"loss": "decile"}, tiles)
     per = tiled.groupBy("decile").agg(F.count(F.lit(1)).alias("customers"), F.sum("rev").alias("revenue"))
     # At most ``tiles`` rows: the running share is a window over a bounded table.
     w_all = Window.partitionBy(F.lit(1))

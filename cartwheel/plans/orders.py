@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import divide
-from cartwheel.operators.ranking import equal_count_tiles
+from cartwheel.operators.selection import equal_count_tiles
 from cartwheel.plans.silver import Silver
 
 
@@ -65,10 +65,7 @@ def rfm_total_spend(silver: Silver, tiles: int = 5) -> DataFrame:
                 F.datediff("observation_date", F.to_date("last")).alias("recency"),
                 "frequency", F.col("monetary").cast("decimal(29,4)").alias("monetary"))
     )
-    cid = F.col("customer_id").asc()
-    s = equal_count_tiles(per_customer, [F.col("recency").asc(), cid], tiles, "r_tile")
-    s = equal_count_tiles(s, [F.col("frequency").asc(), cid], tiles, "f_score")
-    s = equal_count_tiles(s, [F.col("monetary").asc(), cid], tiles, "m_score")
+    s = equal_count_tiles(per_customer, "customer_id", {"recency": "r_tile", "frequency": "f_score", "monetary": "m_score"}, tiles)
     r = (F.lit(tiles + 1) - F.col("r_tile")).cast("int")
     return s.select(
         "customer_id", F.col("recency").cast("int"), "frequency", "monetary",

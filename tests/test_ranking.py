@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ranking import equal_count_tiles, global_rank, total_before
+from cartwheel.operators.ranking import global_rank, total_before
+from cartwheel.operators.selection import equal_count_tiles
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 7, 11, 23, 60])
@@ -19,7 +21,7 @@ def test_tiles_equal_ntile(spark, n, partitions):
     data = [(i, rng.choice([0, 0, 0, 1, 2, None])) for i in range(n)]
     df = spark.createDataFrame(data, "id long, v int").repartition(partitions)
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    got = equal_count_tiles(df, order, 5, "tile", num_partitions=partitions)
+    got = equal_count_tiles(df, "id", {"v": "tile"}, 5, few_rows=1 + partitions)
     want = df.withColumn("tile", F.ntile(5).over(Window.orderBy(*order)))
     assert sorted(got.select("id", "tile").collect()) == sorted(want.select("id", "tile").collect())
 
@@ -35,7 +37,18 @@ def test_rank_is_dense_and_ordered(spark):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, v int")
-    assert equal_count_tiles(df, ["v", "id"], 5, "tile").count() == 0
+    assert equal_count_tiles(df, "id", {"v": "tile"}, 5).count() == 0
+
+
+def test_tiles_of_several_measures_with_ties_and_large_decimals(spark):
+    rng = random.Random(3)
+    data = [(rng.getrandbits(63) - 2**62, rng.choice([7, 7, None, -(2**62), 2**62]), Decimal(rng.randint(-(10**23), 10**23)) / 10**6) for _ in range(3000)]
+    df = spark.createDataFrame(data, "id long, a long, b decimal(24,6)")
+    got = equal_count_tiles(df, "id", {"a": "ta", "b": "tb"}, 7, few_rows=10)
+    want = df
+    for measure, tile in (("a", "ta"), ("b", "tb")):
+        want = want.withColumn(tile, F.ntile(7).over(Window.orderBy(F.col(measure).asc_nulls_first(), "id")))
+    assert sorted(got.select("id", "ta", "tb").collect()) == sorted(want.select("id", "ta", "tb").collect())
 
 
 def test_total_column_any_name(spark):
