@@ -16,11 +16,12 @@ from cartwheel.operators.ranking import materialize
 from cartwheel.operators.rules import union_all
 from cartwheel.plans import (
     basket, btyd, calendar, cohorts, cube, column_rules, customers, discovery, equity, gold, history, loads, orders, profiling, propensity, sales,
-    segment_history,
+    segment_history, structure,
 )
 from cartwheel.plans.calendar import dim_date_for
 from cartwheel.plans.silver import Silver
 from cartwheel.session import work_dir
+from cartwheel.sources.catalog import FOREIGN_KEYS, PRIMARY_KEYS
 from cartwheel.sources.extracts import Extracts
 
 
@@ -487,6 +488,18 @@ def source_value_profile(spark, source_dir):
     return discovery.value_profile(_raw(spark, source_dir).items())
 
 
+def key_discovery(spark, source_dir):
+    return structure.key_discovery(spark, _raw(spark, source_dir).items(), PRIMARY_KEYS)
+
+
+def relationship_discovery(spark, source_dir):
+    return structure.relationship_discovery(_raw(spark, source_dir).items(), FOREIGN_KEYS)
+
+
+def column_dependencies(spark, source_dir):
+    return structure.column_dependencies(spark, _raw(spark, source_dir).items())
+
+
 # Models, baskets and history --------------------------------------------------------------------
 
 def gamma_gamma_spend(spark, source_dir):
@@ -523,6 +536,11 @@ def customer_segment_history(spark, source_dir):
     return segment_history.customer_segment_history(silver_of(spark, source_dir))
 
 
+def segment_at_purchase(spark, source_dir):
+    silver = silver_of(spark, source_dir)
+    return segment_history.segment_at_purchase(silver, segment_history.customer_segment_history(silver))
+
+
 def sales_kpi_cube(spark, source_dir):
     return cube.sales_kpi_cube(silver_of(spark, source_dir))
 

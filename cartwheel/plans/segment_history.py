@@ -79,3 +79,25 @@ def customer_segment_history(silver: Silver, tiles: int = 5) -> DataFrame:
         following.alias("effective_to"),
         following.isNull().alias("is_current"),
     )
+
+
+def segment_at_purchase(silver: Silver, history: DataFrame) -> DataFrame:
+    """Every sales line with the segment its customer was in before the day of the order.
+
+    ``history`` is the result of ``customer_segment_history``. Each customer's
+    order days and version starts stand in one row of time, on which the last
+    version seen is carried forward; a version that starts on an order's own
+    day comes after it. Days, not orders, are carried, so a customer with very
+    many orders is no heavy task.
+    """
+    orders = silver.order_header.select("salesorder_id", "customer_id", F.to_date("orderdate").alias("order_date"))
+    version = F.struct("version_number", "customer_segment").alias("version")
+    starts = history.select("customer_id", F.col("effective_from").alias("order_date"), version)
+    days = orders.select("customer_id", "order_date").distinct().withColumn("version", F.lit(None).cast(starts.schema["version"].dataType))
+    in_time = Window.partitionBy("customer_id").orderBy("order_date", F.col("version").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = days.unionByName(starts).select("customer_id", "order_date", F.col("version").isNull().alias("is_day"), F.last("version", True).over(in_time).alias("at"))
+    known = known.where("is_day AND at IS NOT NULL").drop("is_day")
+    lines = silver.order_detail.select("salesorder_id", "salesorderdetail_id", F.col("linetotal").alias("line_total"))
+    return lines.join(orders.join(known, ["customer_id", "order_date"], "left"), "salesorder_id").select(
+        "salesorder_id", "salesorderdetail_id", "customer_id", "order_date", "line_total", "at.version_number", "at.customer_segment"
+    )
