@@ -22,7 +22,7 @@ def duplicate_persons(persons: DataFrame, addresses: DataFrame) -> DataFrame:
     """
     entry = F.struct("businessentity_id", "copy_number").alias("entry")
     named = persons.select("businessentity_id", entry, F.lower(F.concat("firstname", F.lit(" "), "lastname")).alias("name"))
-    places = addresses.select(F.col("business_entity_id").alias("businessentity_id"), "countryregioncode", "postalcode").distinct()
+    places = addresses.select("businessentity_id", "countryregioncode", "postalcode").distinct()
     place = ["countryregioncode", "postalcode"]
     living = materialize(named.join(places, "businessentity_id").dropna(subset=["name", *place]).drop("businessentity_id"))
     firsts = living.groupBy(*place, "name").agg(F.min("entry").alias("first"))

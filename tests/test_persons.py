@@ -53,7 +53,7 @@ def test_nearly_equal_names_at_one_place(spark):
     sizes = {g: list(group.values()).count(g) for g in group.values()}
     wanted = sorted((*n, g[0], sizes[g]) for n, g in group.items() if sizes[g] > 1)
     persons = spark.createDataFrame(people, "businessentity_id long, copy_number int, firstname string, lastname string")
-    addresses = spark.createDataFrame(lives * 2, "business_entity_id long, countryregioncode string, postalcode string")
+    addresses = spark.createDataFrame(lives * 2, "businessentity_id long, countryregioncode string, postalcode string")
     found = duplicate_persons(persons, addresses)
     assert found.columns == ["businessentity_id", "copy_number", "group_id", "group_size"]
     assert sorted(map(tuple, found.collect())) == wanted and len(sizes) > 5
