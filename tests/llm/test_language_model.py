@@ -61,3 +61,16 @@ def test_a_long_text_is_one_sequence():
     expected = hmm.expected_counts(hmm.Markov.start(), classes, bounds)
     assert expected[: hmm.STATES].sum() == pytest.approx(1, rel=1e-3)
     assert expected[hmm.STATES : hmm.STATES + hmm.STATES**2].sum() == pytest.approx(5000, rel=1e-3)
+
+
+def test_every_round_learns_from_all_texts(spark):
+    """The model is that of Baum-Welch over whole texts from the fixed start, whatever tasks share them."""
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.choice('abcd')}{rng.randrange(30)}" for _ in range(rng.choice((3, 40, 900)))) for _ in range(30)]
+    found = hmm.train(spark.createDataFrame([(x,) for x in texts], "text string").repartition(5))
+    (classes, bounds), = hmm._class_sequences(pa.array(texts))
+    model = hmm.Markov.start()
+    for _ in range(hmm.ROUNDS):
+        model = hmm.Markov.from_counts(hmm.expected_counts(model, classes, bounds))
+    for name in ("first", "moves", "classes"):
+        assert getattr(found, name) == pytest.approx(getattr(model, name), rel=1e-2, abs=1e-4)
