@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.publish import commit, latest_run, new_run_id, table_path
+from cartwheel.operators.ranking import materialize
 from cartwheel.plans.silver import clean_order_lines
 from cartwheel.sources.catalog import RAW_SCHEMAS_DDL
 from cartwheel.streaming.upsert import add_changes, read_current_orders
@@ -78,7 +79,8 @@ def run_daily_revenue(spark: SparkSession, stream_dir: str, orders: DataFrame, s
     count. Each micro-batch publishes the complete per-day table as a new
     version.
     """
-    days = orders.select("salesorder_id", F.to_date("orderdate").alias("order_date"))
+    # Every micro-batch joins the orders' days, so these are derived once and stored.
+    days = materialize(orders.select("salesorder_id", F.to_date("orderdate").alias("order_date")))
     lines = clean_order_lines(file_stream(spark, stream_dir, "salesorderdetail", max_files_per_trigger)).dropDuplicates(
         ["salesorderdetail_id"]
     )

@@ -8,8 +8,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
+from cartwheel.sources.catalog import raw_schema
 from cartwheel.sources.extracts import read_extract
 from cartwheel.streaming.incremental import apply_batches, high_water_mark
+from cartwheel.streaming.streams import run_daily_revenue
 from cartwheel.streaming.upsert import CHANGES, add_changes, read_changes, read_current_orders
 from tests.conftest import data_dir
 
@@ -44,3 +46,22 @@ def test_a_batch_adds_only_what_is_new(spark, tmp_path):
     assert read_changes(spark, root).count() == before == raw.select("salesorder_id").distinct().count()
     assert _rows(read_current_orders(spark, root)) == orders
     assert add_changes(spark, root, raw.where("false")) is None
+
+
+def test_orders_are_derived_once_for_all_micro_batches(spark, tmp_path):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(order_id):
+        derived.add(1)
+        return order_id
+
+    orders = spark.range(4).select(counted("id").alias("salesorder_id"), F.lit("2024-05-01").cast("timestamp_ntz").alias("orderdate"))
+    known = {"salesorder_id": F.col("id"), "salesorderdetail_id": F.col("id"), "orderqty": F.lit(2), "unitprice": F.lit(5), "unitpricediscount": F.lit(0)}
+    lines = spark.range(4).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in raw_schema("salesorderdetail")])
+    arriving = str(tmp_path / "lines")
+    for i in range(4):
+        lines.where(F.col("salesorder_id") == i).coalesce(1).write.mode("append").parquet(arriving)
+    found = run_daily_revenue(spark, arriving, orders, str(tmp_path / "state"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    assert [(str(r["order_date"]), r["lines"], int(r["revenue"])) for r in found.collect()] == [("2024-05-01", 4, 40)]
+    assert derived.value == 4
