@@ -40,6 +40,16 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into all of the session's shuffle partitions.
+
+    Adaptive execution merges partitions by their stored size. Narrow rows are
+    stored in a few bytes but take far more memory when tasks sort, join and
+    group them, so such rows keep the full number of partitions.
+    """
+    return df.repartition(_partitions(df, None), *keys)
+
+
 def global_rank(
     df: DataFrame,
     order_by: list[Column | str],

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import line_total, round_half_up, trim_spaces
+from cartwheel.operators.ranking import spread
 from cartwheel.sources.extracts import Extracts
 
 
@@ -94,7 +95,7 @@ def silver_order_detail(detail: DataFrame) -> DataFrame:
     Copies share their order too, so lines are shuffled by order alone, and
     joins and groupings by order need no further shuffle.
     """
-    return clean_order_lines(detail).repartition("salesorder_id").dropDuplicates(["salesorder_id", "salesorderdetail_id"])
+    return spread(clean_order_lines(detail), "salesorder_id").dropDuplicates(["salesorder_id", "salesorderdetail_id"])
 
 
 PRODUCT_TEXT = ["name", "productnumber", "color", "size", "sizeunitmeasurecode",
