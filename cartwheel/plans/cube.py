@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.operators.ranking import spread
 from cartwheel.plans.sales import order_lines
 from cartwheel.plans.silver import Silver
 
@@ -19,20 +20,32 @@ def _levels(names: list[str], *members: tuple[Column, ...]) -> Column:
     return F.explode(F.array(*[F.struct(*[c.alias(n) for c, n in zip(m, names)]) for m in members])).alias("_level")
 
 
+def _first_purchases(region: list[str]) -> list[Column]:
+    """For each period level, 1 on a customer's first row with its region, product and period, else 0.
+
+    Ordered by region and month, rows of one member follow each other, so a
+    row is the first one if the row before it has another member.
+    """
+    ordered = Window.partitionBy("customer_id", *PRODUCT).orderBy(*region, "month")
+    members = [F.struct(F.lit(0), *region), F.struct(F.year("month"), *region), F.struct("month", *region)]
+    return [(~F.lag(m).over(ordered).eqNullSafe(m)).cast("bigint") for m in members]
+
+
 def sales_kpi_cube(silver: Silver) -> DataFrame:
     """Revenue, profit, quantity, orders and customers for each combination of levels and members.
 
-    Rows are reduced before each step that repeats them: lines to one row per
-    order and subcategory, then per order and product member, then per
-    customer and combination. So orders and customers are counted as rows and
-    need no distinct count. Profit takes the cost of unknown products as 0.
+    Lines are reduced to one row per order and product member, then to one per
+    customer, product member, territory and month. There, a customer counts on
+    the first of its rows with a member. So all measures are sums, and only
+    the few totals by product member, territory and month are repeated for the
+    levels of calendar and region. Profit takes the cost of unknown products as 0.
     """
-    def total(df: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS], *more)
+    def total(df: DataFrame, keys: list[str], *more: str) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (*SUMS, *more)])
 
-    order = ["salesorder_id", "customer_id", "territory_id", "day"]
+    order = ["salesorder_id", "customer_id", "territory_id", "month"]
     lines = order_lines(silver, ["customer_id", "territory_id", "orderdate"]).select(
-        "salesorder_id", "customer_id", "territory_id", F.to_date("orderdate").alias("day"), "productsubcategory_id",
+        "salesorder_id", "customer_id", "territory_id", F.to_date(F.trunc("orderdate", "month")).alias("month"), "productsubcategory_id",
         F.col("L").alias("revenue"), F.col("K").alias("cost"), F.col("orderqty").cast("bigint").alias("quantity"),
     )
     categories = silver.productsubcategory.select("productsubcategory_id", "category_name")
@@ -49,22 +62,22 @@ def sales_kpi_cube(silver: Silver) -> DataFrame:
     rows = total(rows.select(*order, *SUMS, products).select(*order, *SUMS, "_level.*"), [*order, *PRODUCT])
 
     groups = silver.territory.select("territory_id", F.col("group").alias("region_group"))
-    rows = rows.join(groups, "territory_id", "left")
+    rows = rows.join(groups, "territory_id", "left").withColumn("orders", F.lit(1))
+    cell = [*PRODUCT, "territory_id", "region_group", "month"]
+    rows = spread(total(rows, ["customer_id", *cell], "orders"), "customer_id", *PRODUCT)
+    levels = {"all": [], "group": ["region_group"], "territory": ["region_group", "territory_id"]}
+    counts = {f"{level}_{i}": first for level, region in levels.items() for i, first in enumerate(_first_purchases(region))}
+    cells = total(rows.withColumns(counts), cell, "orders", *counts)
+
     region, territory = F.col("region_group"), F.col("territory_id")
-    regions = _levels(
-        REGION, (F.lit("all"), none_text, none_id), (F.lit("group"), region, none_id), (F.lit("territory"), region, territory)
-    )
-    periods = _levels(
-        PERIOD,
-        (F.lit("all"), none_day),
-        (F.lit("year"), F.trunc("day", "year")),
-        (F.lit("month"), F.trunc("day", "month")),
-    )
-    rows = rows.select("customer_id", "day", *PRODUCT, *SUMS, regions)
-    rows = rows.select("customer_id", *PRODUCT, *SUMS, "_level.*", periods).select("customer_id", *PRODUCT, *SUMS, *REGION, "_level.*")
+    combined = [
+        (F.lit(period), start, F.lit(level), *members, F.col(f"{level}_{i}"))
+        for level, *members in (("all", none_text, none_id), ("group", region, none_id), ("territory", region, territory))
+        for i, (period, start) in enumerate((("all", none_day), ("year", F.trunc("month", "year")), ("month", F.col("month"))))
+    ]
     keys = [*PERIOD, *REGION, *PRODUCT]
-    per_customer = total(rows, [*keys, "customer_id"], F.count(F.lit(1)).alias("orders"))
-    cube = total(per_customer, keys, F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"))
+    repeated = cells.select(*PRODUCT, *SUMS, "orders", _levels([*PERIOD, *REGION, "customers"], *combined))
+    cube = total(repeated.select(*PRODUCT, *SUMS, "orders", "_level.*"), keys, "orders", "customers")
     return cube.select(
         *keys,
         F.col("revenue").cast("decimal(38,6)").alias("revenue"),

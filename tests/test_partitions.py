@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.plans.cube import sales_kpi_cube
 from cartwheel.plans.sales import sales_kpis
 from cartwheel.plans.silver import Silver
 from cartwheel.sources.catalog import RAW_TABLES, raw_schema
@@ -51,3 +52,12 @@ def test_lines_keep_all_partitions(spark, silver):
     assert filled_partitions(silver.order_detail) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = {r["product_id"]: r for r in sales_kpis(silver, ["product_id"]).collect()}
     assert {p: (r["revenue"], r["orders"], r["customers"]) for p, r in rows.items()} == {0: (360, 60, 7), 1: (360, 60, 7)}
+
+
+def test_cube_repeats_no_customer_rows_for_each_level(silver):
+    cube = sales_kpi_cube(silver)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Exchange" in x and "period_level" in x and "customer_id" in x]
+    rows = cube.collect()
+    assert len(rows) == 27
+    assert {(r["revenue"], r["quantity"], r["orders"], r["customers"]) for r in rows} == {(720, 240, 60, 7)}
