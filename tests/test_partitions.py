@@ -61,3 +61,7 @@ def test_cube_repeats_no_customer_rows_for_each_level(silver):
     rows = cube.collect()
     assert len(rows) == 27
     assert {(r["revenue"], r["quantity"], r["orders"], r["customers"]) for r in rows} == {(720, 240, 60, 7)}
+
+
+def test_orders_keep_all_partitions(spark, silver):
+    assert filled_partitions(sales_kpis(silver, ["salesorder_id"])) == int(spark.conf.get("spark.sql.shuffle.partitions"))
