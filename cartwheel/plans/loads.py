@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.publish import commit, latest_run, new_run_id, path_exists, read_published, require_published, table_path, write_table
+from cartwheel.operators.ranking import spread
 from cartwheel.operators.rules import count_rules, key_repeat_summary, orphan_rows, union_all
 from cartwheel.plans import gold as G
 from cartwheel.plans.calendar import dim_date_for
@@ -247,7 +248,7 @@ def silver_violations(tables: dict[str, DataFrame]) -> DataFrame:
         broken = [F.when(rule, F.lit(column)) for column, rule in checks.get(name, [])]
         links = [(column, parent, key) for child, column, parent, key in SILVER_FOREIGN_KEYS if child == name]
         for i, (column, parent, key) in enumerate(links):
-            known = tables[parent].select(F.col(key).alias(f"_parent{i}")).distinct()
+            known = spread(tables[parent].select(F.col(key).alias(f"_parent{i}")), f"_parent{i}").distinct()
             df = df.join(known, F.col(column) == F.col(f"_parent{i}"), "left")
             lost = F.col(column).isNotNull() & F.col(f"_parent{i}").isNull()
             broken.append(F.when(lost, F.lit(f"{column} not in {parent}")))

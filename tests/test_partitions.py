@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans.cube import sales_kpi_cube
+from cartwheel.plans.loads import silver_violations
 from cartwheel.plans.sales import sales_kpis
 from cartwheel.plans.silver import Silver
 from cartwheel.sources.catalog import RAW_TABLES, raw_schema
@@ -65,3 +66,12 @@ def test_cube_repeats_no_customer_rows_for_each_level(silver):
 
 def test_orders_keep_all_partitions(spark, silver):
     assert filled_partitions(sales_kpis(silver, ["salesorder_id"])) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_references_are_checked_in_all_partitions(spark, silver):
+    persons = spark.range(20).withColumnRenamed("id", "businessentity_id")
+    emails = spark.range(60).select(F.col("id").alias("businessentity_id"), F.col("id").alias("emailaddress_id"), F.lit("a@b").alias("emailaddress"))
+    lost = silver_violations({"emailaddress": emails, "person": persons.selectExpr("*", "'IN' AS persontype", "0 AS emailpromotion")})
+    lost = lost.where("table_name = 'emailaddress'")
+    assert lost.count() == 40
+    assert filled_partitions(lost) == int(spark.conf.get("spark.sql.shuffle.partitions"))
