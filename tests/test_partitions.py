@@ -32,7 +32,10 @@ def silver(spark):
     ]
     held = {"salesorderheader": orders, "salesorderdetail": lines}
     extracts._cache = {name: table(name, held.get(name, [])) for name in RAW_TABLES}
-    return Silver(extracts)
+    found = Silver(extracts)
+    # Products are few: joining them moves no lines.
+    found._memo["product"] = F.broadcast(found.product)
+    return found
 
 
 @pytest.fixture(autouse=True)
