@@ -4,7 +4,7 @@ Keys and dependencies are sought like counterexamples. A pass groups rows by
 the columns in question and brings back, for each column set, two different
 rows that agree in it. Such a pair rules out every other set and dependency
 that it contradicts, so that few are left to be checked in full. Columns are
-compared by 64-bit hashes and groups by 128 bits, so that passes shuffle a few
+compared by 64-bit hashes and groups of several by 128 bits, so that passes shuffle a few
 numbers a row, whatever the texts' length.
 """
 
@@ -43,7 +43,9 @@ class _HashedRows:
 
     def group_key(self, number: int, columns: Iterable[int]) -> list[Column]:
         own = [F.col(f"c{i}") for i in columns]
-        return [F.lit(number).alias("number"), F.xxhash64(*own).alias("a"), F.xxhash64(F.lit(1), *own).alias("b")]
+        # One column's hash says all that is known of it; hashing it again would only make rows longer.
+        a, b = (own[0], F.lit(0).cast("long")) if len(own) == 1 else (F.xxhash64(*own), F.xxhash64(F.lit(1), *own))
+        return [F.lit(number).alias("number"), a.alias("a"), b.alias("b")]
 
     def measured(self, sets: list[tuple[int, ...]]) -> tuple[list[Row], list[frozenset[int]]]:
         """Each set's numbers of distinct and of repeated values, and the columns in which pairs of rows agree.

@@ -82,3 +82,9 @@ def test_declared_references_are_found(spark):
     found = {tuple(r)[:4] for r in jobs.relationship_discovery(spark, folder).where("is_declared").collect()}
     held = {(r[0], r[1], r[2], r[3]) for r in jobs.relationship_profile(spark, folder).where("contained").collect()}
     assert held <= found <= set(FOREIGN_KEYS)
+
+
+def test_one_column_is_grouped_by_its_own_hash(spark):
+    table = structure._HashedRows(spark.createDataFrame([(1, "x"), (1, None), (None, "y")], "a long, b string"))
+    for row in table.rows.select("c1", *table.group_key(0, [1])).collect():
+        assert (row["a"], row["b"]) == (row["c1"], 0)
