@@ -61,17 +61,17 @@ def commits(spark: SparkSession, root: str, table: str) -> DataFrame:
     return found.where(F.array_contains("tables", table)).select("run_id", "mark")
 
 
-def newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
-    """The newest committed run of every table, or part of a table, under ``root``.
+def committed_parts(spark: SparkSession, root: str) -> dict[str, tuple[str, ...]]:
+    """The committed runs, oldest first, that hold or touch each table, or part of a table, under ``root``.
 
-    A run that rewrites parts of a table only, such as some of its months,
+    A run that writes parts of a table only, such as some of its months,
     commits them as ``table/column=value``, the folders in which they lie.
     """
     path, schema = f"{root.rstrip('/')}/_commits", "run_id string, tables array<string>"
     if not path_exists(spark, path):
         return {}
-    newest = spark.read.schema(schema).json(path).select("run_id", F.explode("tables").alias("part")).groupBy("part").agg(F.max("run_id"))
-    return {r[0]: r[1] for r in newest.collect()}
+    runs = spark.read.schema(schema).json(path).select("run_id", F.explode("tables").alias("part")).groupBy("part").agg(F.sort_array(F.collect_set("run_id")))
+    return {r[0]: tuple(r[1]) for r in runs.collect()}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.publish import table_path
 from cartwheel.operators.ranking import materialize
+from cartwheel.operators.rules import union_all
 from cartwheel.plans import gold
 from cartwheel.plans.silver import Silver
 from cartwheel.sources.extracts import Extracts
@@ -85,3 +87,18 @@ def test_changed_headers_move_their_lines(spark, source, tmp_path):
     assert sorted(moved[:-1]) == [(20230505, 1), (20240305, 5)] and moved[-1] == 1
     moved = merged(first | {"revisionnumber": 5, "status": 5, "orderdate": dt.datetime(2024, 4, 5), "modifieddate": day[6]})
     assert sorted(moved[:-1]) == [(20230505, 1), (20240405, 5)] and moved[-1] == 2
+
+
+def test_a_change_rewrites_only_its_own_orders(spark, source, tmp_path):
+    """Made-up orders of one month: a new revision of one of them writes no line or header of the others."""
+    headers, lines, dims, _ = source
+    line = {"orderqty": 2, "unitprice": 5, "unitpricediscount": 0, "product_id": -1, "specialoffer_id": -1, "modifieddate": dt.datetime(2024, 1, 5)}
+    table = SalesFactTable(spark, str(tmp_path / "fact"), dims)
+    first = [_row(spark, headers.schema, salesorder_id=i, modifieddate=dt.datetime(2024, 1, 5)) for i in (1, 2, 3)]
+    sold = [_row(spark, lines.schema, salesorder_id=i, salesorderdetail_id=i, **line) for i in (1, 2, 3)]
+    table.merge(union_all(first), union_all(sold))
+    table.merge(_row(spark, headers.schema, salesorder_id=2, revisionnumber=2, status=5, modifieddate=dt.datetime(2024, 2, 5)), lines.limit(0))
+    run = table.parts["sales_orders"][-1]
+    written = [spark.read.parquet(table_path(table.root, run, name)) for name in ("sales_orders", "fact_sales")]
+    assert [[r["salesorder_id"] for r in df.collect()] for df in written] == [[2], [2]]
+    assert sorted(tuple(r) for r in table.read().select("salesorder_id", "order_status").collect()) == [(1, 1), (2, 5), (3, 1)]
