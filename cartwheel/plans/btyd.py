@@ -109,9 +109,11 @@ def bgnbd_log_likelihood(x, tx, T, r, alpha, a, b) -> np.ndarray:
     x = np.asarray(x, dtype=float)
     tx = np.asarray(tx, dtype=float)
     T = np.asarray(T, dtype=float)
-    base = log_gamma(r + x) - log_gamma(r) + r * np.log(alpha)
-    a1 = log_beta(a, b + x) - log_beta(a, b) - (r + x) * np.log(alpha + T)
-    a2 = log_beta(a + 1, np.maximum(b + x - 1, 1e-300)) - log_beta(a, b) - (r + x) * np.log(alpha + tx)
+    # Many customers share few numbers of purchases, so the gamma functions are taken once per number.
+    k, at = np.unique(x, return_inverse=True)
+    base = (log_gamma(r + k) - log_gamma(r) + r * np.log(alpha))[at]
+    a1 = (log_beta(a, b + k) - log_beta(a, b))[at] - (r + x) * np.log(alpha + T)
+    a2 = (log_beta(a + 1, np.maximum(b + k - 1, 1e-300)) - log_beta(a, b))[at] - (r + x) * np.log(alpha + tx)
     both = np.logaddexp(a1, a2)
     return base + np.where(x > 0, both, a1)
 
@@ -175,7 +177,12 @@ class _Ascent:
         self.finished = (gain < tol and small) or self.flat >= 4
 
 
-def _evaluate(table: DataFrame, loglik, columns: list[str], group: str | None, points: dict[object, list[np.ndarray]]) -> dict[object, np.ndarray]:
+def _row_by_row(loglik):
+    """Σ w × loglik at each of several parameter points, from the likelihood of single rows."""
+    return lambda *cols, w, points: np.array([np.sum(w * loglik(*cols, *prm)) for prm in points])
+
+
+def _evaluate(table: DataFrame, totals, columns: list[str], group: str | None, points: dict[object, list[np.ndarray]]) -> dict[object, np.ndarray]:
     """Σ w × LL of each group at each of its log-parameter points, all in one distributed job.
 
     Each task evaluates the points over its rows with NumPy and returns one
@@ -185,15 +192,13 @@ def _evaluate(table: DataFrame, loglik, columns: list[str], group: str | None, p
     params = [[tuple(float(v) for v in np.exp(p)) for p in points[key]] for key in keys]
 
     def partial(batches):
-        acc = [np.zeros(len(own)) for own in params]
+        acc, place = [np.zeros(len(own)) for own in params], {key: g for g, key in enumerate(keys)}
         for pdf in batches:
-            for g, (key, own) in enumerate(zip(keys, params)):
-                rows = pdf if group is None else pdf[pdf[group] == key]
-                cols = [rows[c].to_numpy(dtype=float) for c in columns]
-                w = rows["w"].to_numpy(dtype=float)
-                with np.errstate(all="ignore"):
-                    for i, prm in enumerate(own if len(w) else ()):
-                        acc[g][i] += float(np.sum(w * loglik(*cols, *prm)))
+            for key, rows in [(None, pdf)] if group is None else pdf.groupby(group):
+                if len(rows) and key in place:
+                    cols = [rows[c].to_numpy(dtype=float) for c in columns]
+                    with np.errstate(all="ignore"):
+                        acc[place[key]] += totals(*cols, w=rows["w"].to_numpy(dtype=float), points=params[place[key]])
         sizes = [len(a) for a in acc]
         numbers = {"g": np.repeat(np.arange(len(acc), dtype=np.int32), sizes), "pid": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])}
         yield pd.DataFrame(numbers | {"ll": np.concatenate(acc)})
@@ -208,30 +213,32 @@ def _evaluate(table: DataFrame, loglik, columns: list[str], group: str | None, p
 
 
 def maximize_log_likelihoods(table: DataFrame, loglik, columns: list[str], start: list[float], groups: list, group: str | None = None,
-                             max_iter: int = 400, tol: float = 1e-11) -> dict[object, tuple[np.ndarray, float]]:
+                             max_iter: int = 400, tol: float = 1e-11, totals=None) -> dict[object, tuple[np.ndarray, float]]:
     """Maximise Σ w × loglik(params) over positive parameters, for every group of rows on its own but all at once.
 
     ``groups`` lists the values of column ``group``. Each step takes two jobs
     for all groups together: one for gradients and Hessians, one for the
     lengths of the steps; the data never leaves the executors. A fit that
-    doesn't end within ``max_iter`` steps is an error.
+    doesn't end within ``max_iter`` steps is an error. ``totals`` may give the
+    sums of many rows at several points faster than ``loglik`` row by row.
     """
+    totals = totals or _row_by_row(loglik)
     fits = {key: _Ascent(start) for key in groups}
     for _ in range(max_iter):
         active = {key: fit for key, fit in fits.items() if not fit.finished}
         if not active:
             return {key: (np.exp(fit.theta), float(fit.best)) for key, fit in fits.items()}
-        values = _evaluate(table, loglik, columns, group, {key: fit.stencil() for key, fit in active.items()})
-        values = _evaluate(table, loglik, columns, group, {key: fit.ladder(values[key]) for key, fit in active.items()})
+        values = _evaluate(table, totals, columns, group, {key: fit.stencil() for key, fit in active.items()})
+        values = _evaluate(table, totals, columns, group, {key: fit.ladder(values[key]) for key, fit in active.items()})
         for key, fit in active.items():
             fit.climb(values[key], tol)
     raise ArithmeticError(f"no maximum of the likelihood was found in {max_iter} steps")
 
 
 def maximize_log_likelihood(table: DataFrame, loglik, columns: list[str], start: list[float], max_iter: int = 400,
-                            tol: float = 1e-11) -> tuple[np.ndarray, float]:
+                            tol: float = 1e-11, totals=None) -> tuple[np.ndarray, float]:
     """As ``maximize_log_likelihoods``, for all rows of ``table`` as one group."""
-    return maximize_log_likelihoods(table, loglik, columns, start, [None], None, max_iter, tol)[None]
+    return maximize_log_likelihoods(table, loglik, columns, start, [None], None, max_iter, tol, totals)[None]
 
 
 def fit_bgnbd(patterns: DataFrame) -> dict[str, float]:
@@ -355,6 +362,22 @@ def gamma_gamma_log_likelihood(x, m, p, q, gamma) -> np.ndarray:
     )
 
 
+def gamma_gamma_totals(x, m, w, points) -> np.ndarray:
+    """Σ w × Gamma-Gamma log-likelihood over all customers, at each point (p, q, gamma).
+
+    Gamma functions are taken once per number of orders. Only ln(1 + x m / gamma)
+    needs every customer, and neighbouring points share their gammas.
+    """
+    p, q, gamma = np.array(points, dtype=float).T
+    k, at = np.unique(x, return_inverse=True)
+    pk, q_col = p[:, None] * k, q[:, None]
+    shapes = (log_gamma(pk + q_col) - log_gamma(pk) - log_gamma(q_col)) @ np.bincount(at, weights=w)
+    scales, of_point = np.unique(gamma, return_inverse=True)
+    spent, weights = x * m, np.column_stack([w * x, w])
+    by_orders, once = np.array([np.log(1 + spent / scale) @ weights for scale in scales])[of_point].T
+    return shapes + p * np.sum(w * x * np.log(spent)) - np.sum(w * np.log(m)) - p * np.log(gamma) * np.sum(w * x) - p * by_orders - q * once
+
+
 def fit_gamma_gamma(spend: DataFrame) -> dict[str, float]:
     """Maximum-likelihood p, q, γ over customers with repeat orders and positive mean value."""
     work_dir(spend.sparkSession)
@@ -364,7 +387,7 @@ def fit_gamma_gamma(spend: DataFrame) -> dict[str, float]:
         .checkpoint(eager=True)
     )
 
-    (p, q, gamma), best = maximize_log_likelihood(rows, gamma_gamma_log_likelihood, ["x", "m"], GAMMA_GAMMA_START)
+    (p, q, gamma), best = maximize_log_likelihood(rows, gamma_gamma_log_likelihood, ["x", "m"], GAMMA_GAMMA_START, totals=gamma_gamma_totals)
     return {"p": float(p), "q": float(q), "gamma": float(gamma), "log_likelihood": best}
 
 

@@ -63,13 +63,16 @@ def quarter_end_summaries(silver: Silver) -> DataFrame:
 
 def fitted_by_quarter(summaries: DataFrame) -> DataFrame:
     """The parameters of both models for every quarter end, one row each."""
-    quarters = [r["as_of"] for r in summaries.select("as_of").distinct().collect()]
-    patterns = materialize(summaries.groupBy("as_of", "x", "tx", "T").agg(F.count(F.lit(1)).alias("w")))
-    spend = materialize(summaries.where("n > 0 AND m > 0").select("as_of", "n", "m", F.lit(1).alias("w")))
-    spending = [r["as_of"] for r in spend.select("as_of").distinct().collect()]
-    buying = btyd.maximize_log_likelihoods(patterns, btyd.bgnbd_log_likelihood, ["x", "tx", "T"], btyd.BGNBD_START, quarters, "as_of")
-    values = btyd.maximize_log_likelihoods(spend, btyd.gamma_gamma_log_likelihood, ["n", "m"], btyd.GAMMA_GAMMA_START, spending, "as_of")
-    rows = [(q, *map(float, buying[q][0]), *(map(float, values[q][0]) if q in values else (None,) * 3)) for q in quarters]
+    # The fits read the rows many times: days are plain numbers there, and rows of a quarter lie together.
+    day = F.unix_date("as_of").alias("day")
+    quarters = {r["day"]: r["as_of"] for r in summaries.select(day, "as_of").distinct().collect()}
+    patterns = materialize(summaries.groupBy(day, "x", "tx", "T").agg(F.count(F.lit(1)).alias("w")).sortWithinPartitions("day"))
+    spend = materialize(summaries.where("n > 0 AND m > 0").select(day, "n", "m", F.lit(1).alias("w")).sortWithinPartitions("day"))
+    spending = [r["day"] for r in spend.select("day").distinct().collect()]
+    buying = btyd.maximize_log_likelihoods(patterns, btyd.bgnbd_log_likelihood, ["x", "tx", "T"], btyd.BGNBD_START, list(quarters), "day")
+    values = btyd.maximize_log_likelihoods(spend, btyd.gamma_gamma_log_likelihood, ["n", "m"], btyd.GAMMA_GAMMA_START, spending, "day",
+                                           totals=btyd.gamma_gamma_totals)
+    rows = [(q, *map(float, buying[d][0]), *(map(float, values[d][0]) if d in values else (None,) * 3)) for d, q in quarters.items()]
     return summaries.sparkSession.createDataFrame(rows, "as_of date, r double, alpha double, a double, b double, p double, q double, gamma double")
 
 

@@ -99,3 +99,15 @@ def test_gamma_gamma_expected_value(spark):
     got = [r[0] for r in df.select(btyd.expected_order_value(F.col("x"), F.col("m"))).collect()]
     assert abs(got[0] - 2.0 * 10.0 / 2.0) < 1e-12
     assert abs(got[1] - 2.0 * (10.0 + 150.0) / (6.0 + 3.0 - 1.0)) < 1e-12
+
+
+def test_gamma_functions_are_taken_once_per_number_of_purchases(monkeypatch):
+    """The work per customer stays small, and the sums are those of the single rows (values made up for the test)."""
+    rng, sizes, log_gamma = np.random.default_rng(3), [], btyd.log_gamma
+    x, m, w = rng.integers(1, 5, 1000).astype(float), rng.gamma(3.0, 100.0, 1000) + 1, rng.integers(1, 3, 1000).astype(float)
+    points = [(2.0, 3.0, 100.0), (2.1, 3.0, 100.0), (1.5, 4.0, 80.0)]
+    expected = [np.sum(w * btyd.gamma_gamma_log_likelihood(x, m, *p)) for p in points]
+    monkeypatch.setattr(btyd, "log_gamma", lambda z: sizes.append(np.size(z)) or log_gamma(z))
+    np.testing.assert_allclose(btyd.gamma_gamma_totals(x, m, w, points), expected, rtol=1e-11)
+    btyd.bgnbd_log_likelihood(x, 10 * x, 90 + x, 0.3, 20.0, 1.5, 4.0)
+    assert max(sizes) <= 4 * len(points)
