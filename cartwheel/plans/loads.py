Gold load: cleanse and shuffle orders and lines once for all facts

Symptom: gold_load shuffled the order lines anew for each fact and total that it computes, and cleansed the orders each time too.
Evidence: Spark's event log at ten times sf0.1 shows seven shuffles of all 1.39 million lines, five of them of 31 to 43 MB.
Fix: The columns that gold needs are cleansed once, held on the executors' disks as shuffled by order until the load ends, and read from there by every fact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2083 -> 2014 s, shuffle 5.60 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 5.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7144 -> 6694 s, shuffle 36.89 -> 24.03 GB, spill 0.03 -> 0.03 GB, read 10.33 -> 32.69 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1889 -> 1732 s, shuffle 5.31 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 5.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 1732 -> 1208 MB.

@@ -7,11 +7,15 @@ job overwrites a folder it reads.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -323,7 +327,9 @@ class PublishedSilver(Silver):
 
     def _get(self, name, build):
         if name not in self._memo and name in SILVER_SOURCES:
-            self._memo[name] = require_published(self.spark, self.root, name).drop("dwh_load_date")
+            found = require_published(self.spark, self.root, name).drop("dwh_load_date")
+            # As the recipe gives them: lines lie by order.
+            self._memo[name] = spread(found, "salesorder_id") if name == "order_detail" else found
         return super()._get(name, build)
 
 
@@ -395,6 +401,36 @@ def _gold_foreign_keys(t: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+#: What the gold tables take from silver orders and their lines.
+ORDER_COLUMNS = [
+    "salesorder_id", "customer_id", "territory_id", "orderdate", "duedate", "shipdate", "status", "onlineorderflag",
+    "salesordernumber", "purchaseordernumber", "subtotal", "taxamt", "freight", "totaldue",
+]
+LINE_COLUMNS = [
+    "salesorder_id", "salesorderdetail_id", "product_id", "specialoffer_id", "orderqty", "unitprice", "unitpricediscount", "linetotal",
+]
+
+
+@contextmanager
+def orders_held(silver: Silver) -> Iterator[Silver]:
+    """The same silver tables, with orders and lines cleansed once and held on the executors' disks meanwhile.
+
+    Lines are held as they were shuffled, by order, so no fact that joins or
+    groups them by order moves them again.
+    """
+    held = {
+        "order_header": silver.order_header.select(*ORDER_COLUMNS).persist(StorageLevel.DISK_ONLY),
+        "order_detail": silver.order_detail.select(*LINE_COLUMNS).persist(StorageLevel.DISK_ONLY),
+    }
+    shared = copy.copy(silver)
+    shared._memo = silver._memo | held
+    try:
+        yield shared
+    finally:
+        for df in held.values():
+            df.unpersist()
+
+
 def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None) -> tuple[DataFrame, LoadReport]:
     """Build the calendar, merge five dimensions, rebuild five facts, validate, then publish all or none.
 
@@ -405,6 +441,12 @@ def gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None = None
     Sales lines without one of their keys go to ``fact_sales_quarantine``,
     which names the missing keys.
     """
+    with orders_held(silver) as shared:
+        return _gold_load(shared, gold_root, load_ts)
+
+
+def _gold_load(silver: Silver, gold_root: str, load_ts: dt.datetime | None) -> tuple[DataFrame, LoadReport]:
+    """The steps of ``gold_load``, over tables that may be read many times."""
     spark = silver.spark
     load_ts = load_ts or utc_now()
     ts = F.lit(load_ts).cast("timestamp")
