@@ -269,6 +269,8 @@ def silver_load(silver: Silver, silver_root: str, load_ts: dt.datetime | None =
                 strict: bool = False) -> tuple[DataFrame, LoadReport]:
     """Write every silver table, check what was written, then publish all tables or none.
 
+    Recipes that need another silver table, such as the persons of e-mail
+    addresses, read it as written instead of cleansing it again.
     A key that a written table holds more than once stops the load. Rows that
     break a check or foreign-key rule are published, and listed in the table
     ``violations``. With ``strict``, any such row, and any repeated key or
@@ -276,11 +278,13 @@ def silver_load(silver: Silver, silver_root: str, load_ts: dt.datetime | None =
     """
     spark, report = silver.spark, LoadReport(run_id=new_run_id())
     stamp = F.lit(load_ts or utc_now()).cast("timestamp_ntz")
-    written = {}
-    for name, df in silver.tables().items():
+    written, building = {}, copy.copy(silver)
+    building._memo = dict(silver._memo)
+    for name in SILVER_SOURCES:
         start, path = time.monotonic(), table_path(silver_root, report.run_id, name)
-        report.rows[name] = write_table(df.withColumn("dwh_load_date", stamp), path)
+        report.rows[name] = write_table(getattr(building, name).withColumn("dwh_load_date", stamp), path)
         written[name] = spark.read.parquet(path)
+        building._memo[name] = written[name].drop("dwh_load_date")
         report.seconds[name] = time.monotonic() - start
         log.info("silver %s: %d rows in %.2fs", name, report.rows[name], report.seconds[name])
     path = table_path(silver_root, report.run_id, "violations")

@@ -1,4 +1,4 @@
-"""A gold load cleanses the orders and lines that it receives once, however many facts need them."""
+"""Loads cleanse the tables that they receive once, however many others need them."""
 
 from __future__ import annotations
 
@@ -56,3 +56,30 @@ def test_received_orders_and_lines_are_read_once(spark, tmp_path):
     value = require_published(spark, str(tmp_path), "fact_customer_analytics").select("total_orders", "total_revenue", "revenue_contribution").first()
     # All five lines count for the total; the customer bought two of them.
     assert tuple(value) == (1, 12, Decimal("0.400000"))
+
+
+def test_silver_cleanses_persons_and_orders_once(spark, tmp_path):
+    """Made-up rows: a person without a name, one without an id, e-mail addresses of both and an order in two revisions."""
+    person = {"persontype": "IN", "firstname": " Ann ", "lastname": "Lee"}
+    received = {
+        "person": [person | {"businessentity_id": 1}, person | {"businessentity_id": 2, "lastname": None}, person],
+        "emailaddress": [{"business_entity_id": i, "emailaddress_id": n, "emailaddress": "a@b"} for n, i in enumerate((1, 2, None))],
+        "personaddress": [{"business_entity_id": i, "address_id": i} for i in (1, 2)],
+        "specialoffer": [{"specialoffer_id": 1, "discountpct": Decimal(0), "startdate": DAY, "enddate": DAY}],
+        "salesorderheader": [{"salesorder_id": 1, "revisionnumber": n, "orderdate": DAY, "status": 5} for n in (1, 2)],
+    }
+    extracts = Extracts(spark, "")
+    for name in RAW_TABLES:
+        rows = [tuple(row.get(c) for c in raw_schema(name).names) for row in received.get(name, [])]
+        extracts._cache[name] = spark.createDataFrame(rows, raw_schema(name))
+    read = {name: spark.sparkContext.accumulator(0) for name in ("person", "salesorderheader")}
+    for name, rows in read.items():
+        extracts._cache[name] = _counted(extracts._cache[name], rows)
+
+    counts, report = loads.silver_load(Silver(extracts), str(tmp_path))
+    assert report.published, report.failures
+    # Once for the table itself, and once to count what was received.
+    assert {name: rows.value for name, rows in read.items()} == {"person": 6, "salesorderheader": 4}
+    loaded = {r["table_name"]: r["loaded_rows"] for r in counts.collect() if r["loaded_rows"]}
+    assert loaded == {"person": 2, "emailaddress": 1, "personaddress": 1, "specialoffer": 1, "order_header": 1}
+    assert require_published(spark, str(tmp_path), "specialoffer").first()["is_active"]
